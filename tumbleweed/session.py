@@ -8,6 +8,7 @@ executor. tumbleweed reads the setting from the session and never invents a mach
 from __future__ import annotations
 
 import posixpath
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,15 +47,22 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir)."""
+    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir).
+
+    A cluster session must name one. A local-mode session without one (a single machine, as in
+    tests) gets a fresh private folder, which is then recorded in the session.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: tumbleweed needs a shared folder for its tables, "
-            "streaming checkpoints and lineage checkpoints"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: tumbleweed needs a shared folder for its "
+                "tables, streaming checkpoints and lineage checkpoints"
+            )
+        root = tempfile.mkdtemp(prefix="tumbleweed-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root
 
 
