@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tumbleweed.functions.eventtime import MINUTE_MS, event_instant
-from tumbleweed.operators.lookup import attach_type_names, known_types_only
+from tumbleweed.operators.lookup import attach_type_names, known_types_only, sized_broadcast
 from tumbleweed.operators.readings import (
     MESSAGE_KEY,
     READING_FIELDS,
@@ -96,7 +96,7 @@ def drop_unknown_types(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unknown_type_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type ids seen in readings without a dimension row: count and event-time span."""
     dim = tables.device_types(spark, tables_dir).select(F.col("id").alias("type_id"))
-    unknown = readings(spark, tables_dir).join(F.broadcast(dim), "type_id", "left_anti")
+    unknown = readings(spark, tables_dir).join(sized_broadcast(dim), "type_id", "left_anti")
     return unknown.groupBy("type_id").agg(
         F.count(F.lit(1)).alias("n_readings"),
         event_instant(F.min("event_time")).alias("first_event"),
