@@ -18,10 +18,26 @@ MESSAGE_KEY = ["topic_partition", "topic_offset"]
 READING_FIELDS = ["type_id", "event_time", "temperature", "humidity"]
 
 
+def spread_for_decoding(messages: DataFrame) -> DataFrame:
+    """Give the Python decoding step at least one task per core.
+
+    A large input already has many more scan splits than cores and is left alone (no shuffle).
+    A small one whose files hold few row groups would leave cores idle while Python decodes, so
+    its rows are dealt round-robin over the cores first.
+    """
+    if messages.isStreaming:
+        return messages
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    if messages.rdd.getNumPartitions() >= cores:
+        return messages
+    return messages.repartition(cores)
+
+
 def with_decoded(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Messages with a ``_reading`` struct column; columns in ``keep`` are carried along."""
     keep = keep if keep is not None else [*MESSAGE_KEY, "broker_ts"]
-    return messages.select(*keep, decode_column(F.col("payload")).alias("_reading"))
+    narrow = spread_for_decoding(messages.select(*keep, "payload"))
+    return narrow.select(*keep, decode_column(F.col("payload")).alias("_reading"))
 
 
 def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
