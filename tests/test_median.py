@@ -16,14 +16,15 @@ from tumbleweed.operators.median import grouped_median, median_from_counts, orde
 from brute import median as brute_median
 
 
-def medians_of(spark, groups: dict[int, list]):
+def medians_of(spark, groups: dict[int, list], small_group_limit: int = 4096):
     rows = [(g, v) for g, values in groups.items() for v in values]
     df = spark.createDataFrame(rows, "g int, v double")
-    out = grouped_median(df, ["g"], "v", out="m").collect()
+    out = grouped_median(df, ["g"], "v", out="m", small_group_limit=small_group_limit).collect()
     return {r.g: (r.m, r.n_values) for r in out}
 
 
-def test_hand_worked_cases(spark):
+@pytest.mark.parametrize("small_group_limit", [4096, 0])
+def test_hand_worked_cases(spark, small_group_limit):
     got = medians_of(
         spark,
         {
@@ -37,6 +38,7 @@ def test_hand_worked_cases(spark):
             8: [1e308, 1e308],
             9: [-5.0, -1.0],
         },
+        small_group_limit,
     )
     assert got[1] == (2.0, 3)
     assert got[2] == (2.5, 4)
@@ -66,9 +68,9 @@ values = st.lists(
 
 
 @settings(max_examples=25, deadline=None)
-@given(st.dictionaries(st.integers(0, 5), values, min_size=1, max_size=4))
-def test_matches_sorting(spark, groups):
-    got = medians_of(spark, groups)
+@given(st.dictionaries(st.integers(0, 5), values, min_size=1, max_size=4), st.sampled_from([0, 3, 4096]))
+def test_matches_sorting(spark, groups, small_group_limit):
+    got = medians_of(spark, groups, small_group_limit)
     for g, vals in groups.items():
         expected = brute_median(vals)
         m, n = got[g]

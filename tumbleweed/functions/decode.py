@@ -17,9 +17,11 @@ A message is rejected when it is not one JSON object, when a field is missing, n
 coerced, when ``type_id`` is -1 or outside INT, when ``event_time`` is outside BIGINT or outside
 the instants 0001-01-01 .. 9999-12-31 UTC, or when an id or a time is NaN or infinite.
 
-Because the contract *is* Python's JSON grammar, decoding runs in Python, vectorised through
-Arrow with a pandas UDF. It is a map-only step with no state: it runs where the data is read,
-before any shuffle, and scales with the number of tasks.
+Because the contract *is* Python's JSON grammar, decoding runs ``json.loads`` in an
+Arrow-batched pandas UDF: a map-only step with no state, run where the data is read and before any
+shuffle. (A JVM path that recognised plain payloads with regular expressions and decoded them
+with casts gave identical results but measured about three times slower than ``json.loads`` over
+Arrow batches, so it was not kept.)
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ import sys
 import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tumbleweed.schemas import READING_SCHEMA
@@ -145,6 +147,12 @@ def _decode_udf(payloads: pd.Series) -> pd.DataFrame:
 _decode_once = _decode_udf.asNondeterministic()
 
 
+def decode_payloads(df: DataFrame, payload: str = "payload", out: str = "_reading") -> DataFrame:
+    """``df`` with struct column ``out`` = (type_id, event_time, temperature, humidity) decoded
+    from ``payload``; all fields null when the message is rejected."""
+    return df.withColumn(out, _decode_once(F.col(payload)))
+
+
 def decode_column(payload: Column) -> Column:
     """Struct column (type_id, event_time, temperature, humidity); all null when rejected."""
     return _decode_once(payload)

@@ -16,6 +16,9 @@ Selecting the middle ranks never sorts a whole group in one place:
    that holds each middle rank and the number of values below it.
 3. Only the values of those one or two buckets per group are ranked exactly.
 
+Groups with few distinct values skip the selection: Spark's weighted ``percentile`` finishes them
+in one aggregation with a buffer bounded by ``SMALL_GROUP_LIMIT`` values.
+
 The histogram is bounded by the value range, not by the data volume, and the final ranking only
 touches one narrow slice of values, so a hot group costs about as much as a cold one.
 """
@@ -81,6 +84,11 @@ def value_counts(
     )
 
 
+# Groups with at most this many distinct values are finished in one aggregation whose buffer holds
+# their distinct values; larger groups go through the histogram selection.
+SMALL_GROUP_LIMIT = 4096
+
+
 def median_from_counts(
     counts: DataFrame,
     keys: Sequence[str],
@@ -89,6 +97,7 @@ def median_from_counts(
     out: str = "median",
     out_count: str | None = "n_values",
     counts_materialized: bool = False,
+    small_group_limit: int = SMALL_GROUP_LIMIT,
 ) -> DataFrame:
     """Exact median per group from a value-count table (rows with ``n <= 0`` are ignored).
 
@@ -96,17 +105,40 @@ def median_from_counts(
     ``out_count`` is given, the number of values. Groups with no values are absent; callers that
     must report them join their group list to this result.
 
-    The counts are read twice (histogram, then the chosen slice), so unless the caller says they
-    are already materialized they are checkpointed first and computed once.
+    Groups with few distinct values (the usual case for short windows) are finished by Spark's
+    exact weighted ``percentile`` in one aggregation, whose buffer is bounded by
+    ``small_group_limit`` values. Larger groups take the histogram selection, which never holds a
+    group in one place. The counts are read more than once, so unless the caller says they are
+    already materialized they are checkpointed first and computed once.
     """
     keys = list(keys)
-    cells = (
-        counts.where((F.col(n) > 0) & F.col(value).isNotNull())
-        .select(*keys, F.col(value).alias("_v"), F.col(n).cast("bigint").alias("_n"))
-        .withColumn("_b", order_bucket(F.col("_v")))
+    cells = counts.where((F.col(n) > 0) & F.col(value).isNotNull()).select(
+        *keys, F.col(value).alias("_v"), F.col(n).cast("bigint").alias("_n")
     )
     if not counts_materialized:
         cells = materialize(cells)
+    sizes = cells.groupBy(*keys).agg(F.count(F.lit(1)).alias("_d"))
+    small_keys = sizes.where(F.col("_d") <= small_group_limit).select(*keys)
+    large_keys = sizes.where(F.col("_d") > small_group_limit).select(*keys)
+
+    small = (
+        cells.join(small_keys, keys, "left_semi")
+        .groupBy(*keys)
+        .agg(
+            F.percentile(F.col("_v"), F.lit(0.5), F.col("_n")).alias(out),
+            F.sum("_n").alias("_total"),
+        )
+    )
+    large = _selected_median(cells.join(large_keys, keys, "left_semi"), keys, out)
+    columns = [*keys, F.col(out)]
+    if out_count:
+        columns.append(F.col("_total").cast("bigint").alias(out_count))
+    return small.select(*columns).unionByName(large.select(*columns))
+
+
+def _selected_median(cells: DataFrame, keys: list[str], out: str) -> DataFrame:
+    """Exact median of large groups by histogram selection; returns keys, ``out``, ``_total``."""
+    cells = cells.withColumn("_b", order_bucket(F.col("_v")))
     group = Window.partitionBy(*keys)
     below = group.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     histogram = (
@@ -149,10 +181,7 @@ def median_from_counts(
     middle = F.when(F.col("_lo") == F.col("_hi"), F.col("_lo")).otherwise(
         (F.col("_lo") + F.col("_hi")) / F.lit(2.0)
     )
-    columns = [*keys, middle.alias(out)]
-    if out_count:
-        columns.append(F.col("_total").cast("bigint").alias(out_count))
-    return picked.select(*columns)
+    return picked.select(*keys, middle.alias(out), "_total")
 
 
 def grouped_median(
@@ -161,9 +190,11 @@ def grouped_median(
     value: str,
     out: str = "median",
     out_count: str | None = "n_values",
+    small_group_limit: int = SMALL_GROUP_LIMIT,
 ) -> DataFrame:
     """Exact median of ``value`` per ``keys`` over raw rows (nulls skipped)."""
     return median_from_counts(
-        value_counts(df, keys, value), keys, "value", "n", out=out, out_count=out_count
+        value_counts(df, keys, value), keys, "value", "n", out=out, out_count=out_count,
+        small_group_limit=small_group_limit,
     )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tumbleweed.functions.decode import decode_column, is_accepted
+from tumbleweed.functions.decode import decode_payloads, is_accepted
 from tumbleweed.functions.eventtime import (
     MINUTE_MS,
     event_instant,
@@ -37,7 +37,7 @@ def with_decoded(messages: DataFrame, keep: list[str] | None = None) -> DataFram
     """Messages with a ``_reading`` struct column; columns in ``keep`` are carried along."""
     keep = keep if keep is not None else [*MESSAGE_KEY, "broker_ts"]
     narrow = spread_for_decoding(messages.select(*keep, "payload"))
-    return narrow.select(*keep, decode_column(F.col("payload")).alias("_reading"))
+    return decode_payloads(narrow, "payload", "_reading").select(*keep, "_reading")
 
 
 def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
