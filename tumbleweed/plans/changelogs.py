@@ -62,3 +62,30 @@ def changelog_minute_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
             "median_humidity",
         )
     )
+
+
+# DuckDB statement of median_changelog: per (type, minute, value) the copies left after the
+# changes in change_seq order (running sum minus its lowest point below zero), then the median of
+# the multiset with those multiplicities.
+MEDIAN_CHANGELOG_SQL = """
+WITH c AS (
+  SELECT type_id, change_seq, diff, humidity + 0.0 AS h,
+         event_time - (((event_time % 60000) + 60000) % 60000) AS ws
+  FROM reading_corrections
+),
+groups AS (SELECT DISTINCT type_id, ws FROM c),
+run AS (
+  SELECT type_id, ws, h, diff,
+         sum(diff) OVER (PARTITION BY type_id, ws, h ORDER BY change_seq
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS s
+  FROM c WHERE h IS NOT NULL
+),
+net AS (
+  SELECT type_id, ws, h, sum(diff) - least(0, min(s)) AS n FROM run GROUP BY type_id, ws, h
+),
+copies AS (SELECT type_id, ws, h FROM net, range(CAST(n AS BIGINT)) WHERE n > 0)
+SELECT g.type_id, epoch_ms(g.ws) AS window_start, count(k.h) AS n_values,
+       median(k.h) AS median_humidity
+FROM groups g LEFT JOIN copies k ON k.type_id = g.type_id AND k.ws = g.ws
+GROUP BY g.type_id, g.ws
+"""

@@ -108,3 +108,30 @@ def versioned_lookup_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
         *MESSAGE_KEY, *READING_FIELDS, "type_name"
     )
     return windowed_rollup(named, MINUTE_MS)
+
+
+# DuckDB statements of the dimension reports.
+SHARED_TYPE_NAMES_SQL = """
+SELECT type_name, list_sort(list(id)) AS ids, CAST(count(*) AS INTEGER) AS n_ids
+FROM device_types GROUP BY type_name HAVING count(*) > 1
+"""
+
+DIMENSION_VIOLATIONS_SQL = """
+WITH src AS (
+  SELECT 'device_types' AS source, CAST(NULL AS INTEGER) AS batch_id, id, type_name
+  FROM device_types
+  UNION ALL
+  SELECT 'device_type_updates', batch_id, id, type_name FROM device_type_updates
+)
+SELECT source, batch_id, 'duplicate_id' AS violation, id, count(*) AS n_rows
+FROM src WHERE id IS NOT NULL GROUP BY source, batch_id, id HAVING count(*) > 1
+UNION ALL
+SELECT source, batch_id, 'null_id', id, count(*) FROM src WHERE id IS NULL
+GROUP BY source, batch_id, id
+UNION ALL
+SELECT source, batch_id, 'null_name', id, count(*) FROM src WHERE type_name IS NULL
+GROUP BY source, batch_id, id
+UNION ALL
+SELECT source, batch_id, 'name_too_long', id, count(*) FROM src WHERE length(type_name) > 100
+GROUP BY source, batch_id, id
+"""

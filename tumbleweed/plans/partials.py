@@ -80,3 +80,48 @@ def partials_hourly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact hourly means and medians by type name from gateway states."""
     ms = instant_ms("window_start")
     return _named_rollup(spark, tables_dir, ms - F.pmod(ms, F.lit(HOUR_MS)))
+
+
+# DuckDB statement of median_merge: states counted once per partial_id, value lists unioned.
+MEDIAN_MERGE_SQL = """
+WITH states AS (SELECT DISTINCT ON (partial_id) * FROM median_partials),
+sums AS (
+  SELECT window_start, type_id, sum(temperature_sum) AS tsum, sum(temperature_count) AS tcnt
+  FROM states GROUP BY window_start, type_id
+),
+vals AS (SELECT window_start, type_id, unnest(humidity_values) AS h FROM states)
+SELECT s.window_start, s.type_id, count(v.h) AS n_values,
+       CASE WHEN s.tcnt <> 0 THEN s.tsum / s.tcnt END AS avg_temperature,
+       median(v.h) AS median_humidity
+FROM sums s LEFT JOIN vals v ON v.window_start = s.window_start AND v.type_id = s.type_id
+GROUP BY s.window_start, s.type_id, s.tsum, s.tcnt
+"""
+
+
+def _partials_rollup_sql(window_ms: int) -> str:
+    return f"""
+WITH states AS (
+  SELECT p.*, d.type_name,
+         epoch_ms(p.window_start) - (epoch_ms(p.window_start) % {window_ms}) AS ws
+  FROM (SELECT DISTINCT ON (partial_id) * FROM median_partials) p
+  JOIN device_types d ON p.type_id = d.id
+),
+sums AS (
+  SELECT ws, type_name, sum(temperature_sum) AS tsum, sum(temperature_count) AS tcnt
+  FROM states GROUP BY ws, type_name
+),
+vals AS (SELECT ws, type_name, unnest(humidity_values) AS h FROM states)
+SELECT epoch_ms(s.ws) AS window_start,
+       lpad(CAST(((s.ws // 60000) % 1440) // 60 AS VARCHAR), 2, '0') || ':' ||
+       lpad(CAST((s.ws // 60000) % 60 AS VARCHAR), 2, '0') AS window_time,
+       s.type_name,
+       CASE WHEN s.tcnt <> 0 THEN s.tsum / s.tcnt END AS avg_temperature,
+       median(v.h) AS median_humidity
+FROM sums s LEFT JOIN vals v ON v.ws = s.ws AND v.type_name = s.type_name
+GROUP BY s.ws, s.type_name, s.tsum, s.tcnt
+"""
+
+
+# DuckDB statements of the rollups of gateway states by type name.
+PARTIALS_MINUTE_ROLLUP_SQL = _partials_rollup_sql(60_000)
+PARTIALS_HOURLY_ROLLUP_SQL = _partials_rollup_sql(3_600_000)
