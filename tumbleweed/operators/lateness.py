@@ -4,8 +4,8 @@ The watermark after a reading is the largest ``event_time`` among it and every e
 minus the delay. That is a running maximum over the whole table in arrival order, which a single
 ordered window would compute on one task. Instead arrival time is cut into blocks:
 
-1. the maximum event time of each block (a table with one row per block of arrival time, bounded
-   by the time span covered, not by the data volume);
+1. the maximum event time of each block (a table with one row per block of arrival time; blocks
+   are sized to hold about a million readings each, so the table stays small);
 2. a running maximum over those block maxima, giving each block the maximum of all earlier blocks;
 3. a running maximum inside each block, partitioned by block, so blocks are ranked in parallel.
 
@@ -20,19 +20,40 @@ from pyspark.sql import functions as F
 from tumbleweed.functions.eventtime import event_instant
 
 ARRIVAL_ORDER = ["broker_ts", "topic_partition", "topic_offset"]
-# Width of an arrival-time block; each block is ranked by one task.
-DEFAULT_BLOCK_MS = 1_000
+# Readings per arrival-time block (each block is ranked by one task), on average.
+BLOCK_ROWS = 1_000_000
+
+
+def block_width_ms(readings: DataFrame, order_col: str = "broker_ts") -> int:
+    """Arrival-block width giving at most about ``BLOCK_ROWS`` readings per block, and at least
+    eight blocks per core so small inputs still rank in parallel.
+
+    Computed from the row count and the arrival span (one small aggregate); the block table then
+    has about rows / ``BLOCK_ROWS`` entries and every block fits one task.
+    """
+    stats = readings.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min(F.unix_millis(order_col)).alias("lo"),
+        F.max(F.unix_millis(order_col)).alias("hi"),
+    ).first()
+    if not stats or not stats["n"]:
+        return 1
+    span = max(1, stats["hi"] - stats["lo"] + 1)
+    cores = readings.sparkSession.sparkContext.defaultParallelism
+    blocks = max(-(-stats["n"] // BLOCK_ROWS), 8 * cores)
+    return max(1, -(-span // blocks))
 
 
 def with_running_max(
     readings: DataFrame,
     value: str = "event_time",
     order: list[str] | None = None,
-    block_ms: int = DEFAULT_BLOCK_MS,
+    block_ms: int | None = None,
 ) -> DataFrame:
     """Add ``_max_upto`` (max of ``value`` over this and earlier rows) and ``_max_before``
     (over strictly earlier rows; null for the first row) in arrival order."""
     order = order or ARRIVAL_ORDER
+    block_ms = block_ms or block_width_ms(readings, order[0])
     r = readings.withColumn(
         "_block", F.floor(F.unix_micros(order[0]) / F.lit(block_ms * 1000)).cast("bigint")
     )
@@ -58,7 +79,7 @@ def with_running_max(
 
 
 def with_watermarks(
-    readings: DataFrame, delay_ms: int = 5_000, block_ms: int = DEFAULT_BLOCK_MS
+    readings: DataFrame, delay_ms: int = 5_000, block_ms: int | None = None
 ) -> DataFrame:
     """Add ``watermark`` (after this reading) and ``watermark_before`` (after all earlier ones)."""
     r = with_running_max(readings, block_ms=block_ms)

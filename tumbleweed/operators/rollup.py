@@ -59,11 +59,10 @@ def stats_from_cells(cells: DataFrame, name_col: str = "type_name") -> DataFrame
         (F.sum("_tsum") / F.sum("_tcnt")).alias("avg_temperature"),
         F.sum("n").alias("n_readings"),
     )
-    medians = median_from_counts(
+    return median_from_counts(
         cells, keys, value="_h", n="n", out="median_humidity", out_count=None,
-        counts_materialized=True,
+        counts_materialized=True, group_stats=means,
     )
-    return means.join(medians, on=keys, how="left")
 
 
 def label_windows(stats: DataFrame, name_col: str = "type_name") -> DataFrame:

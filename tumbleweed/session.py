@@ -80,12 +80,16 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def materialize(df):
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
-
-    Used where a plan reads the same intermediate table twice (an exact median ranks a slice of
-    the value counts chosen from a histogram of the same counts): the expensive upstream work
-    (decoding, shuffles) then runs once, and a lost executor re-reads the checkpoint files from
-    shared storage instead of recomputing the upstream stages.
+    """Compute ``df`` once, write it as a parquet table under the shared checkpoint folder and
+    return the table read back, which cuts the lineage.
+
+    Used where a plan reads the same intermediate table more than once (an exact median ranks a
+    slice of the value counts chosen from a histogram of the same counts): the expensive upstream
+    work (decoding, shuffles) then runs once, and a lost executor re-reads the files from shared
+    storage instead of recomputing upstream stages. Unlike ``Dataset.checkpoint``, which runs a
+    second job to write the files, the table is written by the job that computes it.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_run_dir(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
