@@ -2,9 +2,11 @@
 
 Plan shape for readings that may contain landed copies of a message:
 
-1. Hash-partition the readings once on (window, name, humidity). Copies of one message share all
-   three, so removing copies needs no further shuffle, and counting each humidity value per group
-   reuses the same partitioning. A hot group is spread over its distinct humidity values.
+1. Hash-partition the readings once on (window, name, humidity, salt), where the salt is a hash
+   of the message key. Copies of one message share all four, so removing copies needs no further
+   shuffle, and counting each humidity value reuses the same partitioning. A hot group is spread
+   over its distinct humidity values, and a hot value (humidity is clamped, so 100.0 is common)
+   over the salt; a second, small aggregation merges the salted partial cells.
 2. The per-(window, name, humidity) cells carry counts and temperature sums: they are the whole
    state of both statistics, far smaller than the readings.
 3. The mean comes from summing cell sums; the median from the distributed exact selection in
@@ -23,6 +25,8 @@ from tumbleweed.operators.median import median_from_counts
 from tumbleweed.session import materialize
 
 ROLLUP_OUTPUT = ["window_start", "window_time", "type_name", "avg_temperature", "median_humidity"]
+# Ways a single (window, name, humidity) cell is split while landed copies are removed.
+COPY_SALTS = 16
 
 
 def rollup_cells(
@@ -39,12 +43,26 @@ def rollup_cells(
     start = window_start_ms("event_time", window_ms) if window_ms else F.lit(0).cast("bigint")
     r = readings.withColumn("_ws", start).withColumn("_h", F.col("humidity") + F.lit(0.0))
     keys = ["_ws", name_col, "_h"]
-    if copy_key:
-        r = r.repartition(*keys).dropDuplicates([*copy_key, *keys])
-    return r.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("temperature").alias("_tsum"),
-        F.count("temperature").alias("_tcnt"),
+    if not copy_key:
+        return r.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum("temperature").alias("_tsum"),
+            F.count("temperature").alias("_tcnt"),
+        )
+    salted = [*keys, "_salt"]
+    r = r.withColumn("_salt", F.pmod(F.xxhash64(*copy_key), F.lit(COPY_SALTS)))
+    partial = (
+        r.repartition(*salted)
+        .dropDuplicates([*copy_key, *salted])
+        .groupBy(*salted)
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum("temperature").alias("_tsum"),
+            F.count("temperature").alias("_tcnt"),
+        )
+    )
+    return partial.groupBy(*keys).agg(
+        F.sum("n").alias("n"), F.sum("_tsum").alias("_tsum"), F.sum("_tcnt").alias("_tcnt")
     )
 
 
