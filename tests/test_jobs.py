@@ -181,3 +181,22 @@ def test_publish_minute_results_parse_back(spark):
     assert sorted((m["window_time"], m["type_name"]) for m in messages) == sorted(
         (brute.label(ws), name) for ws, name in expected
     )
+
+
+@pytest.mark.parametrize("where", FOLDERS)
+def test_arrival_lag_stats(spark, where):
+    d = folder(where)
+    dim = brute.dimension(d)
+    groups = {}
+    for r in brute.decoded(d).values():
+        if r["type_id"] not in dim:
+            continue
+        arrival = round(r["broker_ts"].timestamp() * 1_000_000) // 1000
+        lag = arrival - r["event_time"]
+        groups.setdefault((arrival - arrival % 3_600_000, dim[r["type_id"]]), []).append(lag)
+    got = {(ms(r.arrival_hour), r.type_name): r for r in lateness.arrival_lag_stats(spark, d).collect()}
+    assert set(got) == set(groups)
+    for key, lags in groups.items():
+        r = got[key]
+        assert (r.n_readings, r.max_lag_ms, r.n_beyond_delay) == (len(lags), max(lags), sum(x > 5000 for x in lags))
+        assert r.median_lag_ms == brute.median([float(x) for x in lags])

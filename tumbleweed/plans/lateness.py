@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tumbleweed.functions.eventtime import MINUTE_MS, event_instant, hhmm_label, window_start_ms
 from tumbleweed.operators.lateness import late_flag, with_watermarks
 from tumbleweed.operators.lookup import attach_type_names
+from tumbleweed.operators.median import median_from_counts
 from tumbleweed.operators.readings import MESSAGE_KEY, READING_FIELDS, decode_messages
 from tumbleweed.operators.rollup import windowed_rollup
 from tumbleweed.session import materialize
@@ -77,3 +78,43 @@ def continuous_minute_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     rolled = windowed_rollup(on_time, MINUTE_MS, copy_key=None)
     closes = F.unix_millis("window_start") + F.lit(MINUTE_MS)
     return rolled.where(closes <= final_watermark)
+
+
+def arrival_lag_stats(spark: SparkSession, tables_dir: str, delay_ms: int = DELAY_MS) -> DataFrame:
+    """How far behind event time readings arrive, per arrival hour and type name.
+
+    Lag is broker time minus event time in milliseconds (negative for clocks running ahead).
+    Reports the number of readings, the exact median and the largest lag, and how many readings
+    arrived more than the watermark delay after their event time: the numbers to tune the delay by.
+    Lags are mostly distinct, so the median goes through the distributed selection.
+    """
+    r = named_readings_with_arrival(spark, tables_dir).withColumn(
+        "_lag", F.unix_millis("broker_ts") - F.col("event_time")
+    ).withColumn(
+        "_hour", F.unix_millis("broker_ts") - F.pmod(F.unix_millis("broker_ts"), F.lit(3_600_000))
+    )
+    keys = ["_hour", "type_name"]
+    stats = r.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_readings"),
+        F.max("_lag").alias("max_lag_ms"),
+        F.sum(F.when(F.col("_lag") > delay_ms, 1).otherwise(0)).alias("n_beyond_delay"),
+    )
+    lag_counts = r.groupBy(*keys, F.col("_lag").cast("double").alias("value")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    medians = median_from_counts(lag_counts, keys, out="median_lag_ms", out_count=None)
+    return stats.join(medians, keys, "left").select(
+        event_instant("_hour").alias("arrival_hour"),
+        "type_name",
+        F.col("n_readings").cast("bigint").alias("n_readings"),
+        "median_lag_ms",
+        "max_lag_ms",
+        F.col("n_beyond_delay").cast("bigint").alias("n_beyond_delay"),
+    )
+
+
+def named_readings_with_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct readings of known types with their arrival time."""
+    return attach_type_names(
+        arrival_readings(spark, tables_dir), tables.device_types(spark, tables_dir), how="inner"
+    )
