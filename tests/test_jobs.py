@@ -200,3 +200,25 @@ def test_arrival_lag_stats(spark, where):
         r = got[key]
         assert (r.n_readings, r.max_lag_ms, r.n_beyond_delay) == (len(lags), max(lags), sum(x > 5000 for x in lags))
         assert r.median_lag_ms == brute.median([float(x) for x in lags])
+
+
+@pytest.mark.parametrize("where", ["0.01", "odd"])
+def test_approx_hourly_median_within_rank_error(spark, where):
+    import math as _m
+
+    d = folder(where)
+    dim = brute.dimension(d)
+    groups = {}
+    for r in brute.decoded(d).values():
+        if r["type_id"] in dim and r["humidity"] == r["humidity"]:
+            t = r["event_time"]
+            groups.setdefault((t - t % 3_600_000, dim[r["type_id"]]), []).append(r["humidity"])
+    got = {(ms(r.window_start), r.type_name): r for r in rollups.approx_hourly_median(spark, d).collect()}
+    assert set(got) == set(groups)
+    for key, values in groups.items():
+        s = sorted(values)
+        n = len(s)
+        e = max(1, _m.ceil(0.01 * n))
+        lo, hi = max(1, _m.ceil(n / 2) - e), min(n, n // 2 + 1 + e)
+        assert got[key].n_values == n
+        assert s[lo - 1] <= got[key].approx_median_humidity <= s[hi - 1]
