@@ -27,8 +27,13 @@ def spread_for_decoding(messages: DataFrame) -> DataFrame:
     """
     if messages.isStreaming:
         return messages
-    cores = messages.sparkSession.sparkContext.defaultParallelism
-    if messages.rdd.getNumPartitions() >= cores:
+    try:
+        cores = messages.sparkSession.sparkContext.defaultParallelism
+        splits = messages.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the scan's splits (Spark Connect) are left as they are.
+        return messages
+    if splits >= cores:
         return messages
     return messages.repartition(cores)
 

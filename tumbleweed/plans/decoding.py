@@ -9,7 +9,6 @@ from tumbleweed.functions.eventtime import MINUTE_MS, event_instant
 from tumbleweed.operators.lookup import attach_type_names, known_types_only, sized_broadcast
 from tumbleweed.operators.readings import (
     MESSAGE_KEY,
-    READING_FIELDS,
     decoded_readings,
     rejected_messages,
     with_event_time_columns,
@@ -103,16 +102,3 @@ def unknown_type_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         event_instant(F.max("event_time")).alias("last_event"),
     )
 
-
-__all__ = [
-    "decode_readings",
-    "quarantine_malformed",
-    "event_time_columns",
-    "window_assign",
-    "window_label",
-    "processing_time_column",
-    "lookup_enrich",
-    "drop_unknown_types",
-    "unknown_type_summary",
-    "READING_FIELDS",
-]

@@ -16,7 +16,8 @@ from tumbleweed.operators.rollup import windowed_rollup
 from tumbleweed.plans.common import landed_readings, named_readings
 from tumbleweed.session import new_run_dir
 from tumbleweed.sources import tables
-from tumbleweed.sources.files import path_exists
+from tumbleweed.schemas import DIMENSION_SCHEMA
+from tumbleweed.sources.files import read_parquet_if_present
 
 
 def write_dimension(df: DataFrame, path: str) -> DataFrame:
@@ -38,7 +39,7 @@ def dimension_bootstrap(
     """Create the device-type table if absent and upsert the four seed types into it."""
     out_dir = out_dir or new_run_dir(spark, "device_types")
     source = tables.table_path(tables_dir, "device_types")
-    current = tables.device_types(spark, tables_dir) if path_exists(spark, source) else None
+    current = read_parquet_if_present(spark, source, DIMENSION_SCHEMA)
     return write_dimension(dim_ops.bootstrap(current, spark), out_dir)
 
 

@@ -28,7 +28,7 @@ from tumbleweed.operators.readings import MESSAGE_KEY, READING_FIELDS, decode_me
 from tumbleweed.operators.rollup import ROLLUP_OUTPUT, label_windows, rollup_cells, stats_from_cells
 from tumbleweed.schemas import ROLLUP_SCHEMA
 from tumbleweed.session import materialize
-from tumbleweed.sources.files import path_exists
+from tumbleweed.sources.files import read_parquet_if_present
 
 CELL_KEYS = ["_ws", "type_name", "_h"]
 
@@ -43,8 +43,9 @@ def incremental_run(
     """Fold the messages of ``landed`` that no other run consumed into the stored state."""
     paths = _paths(root)
     new = landed
-    if path_exists(spark, paths["offsets"]):
-        seen = spark.read.parquet(paths["offsets"]).where(F.col("run") != run_id)
+    consumed = read_parquet_if_present(spark, paths["offsets"])
+    if consumed is not None:
+        seen = consumed.where(F.col("run") != run_id)
         new = landed.join(seen.select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti")
     new = materialize(new.select(*MESSAGE_KEY, "payload").dropDuplicates(MESSAGE_KEY))
 
@@ -83,7 +84,7 @@ def incremental_run(
 
 def read_incremental_results(spark: SparkSession, root: str) -> DataFrame:
     """The current minute results of an incremental rollup."""
-    path = _paths(root)["results"]
-    if not path_exists(spark, path):
+    results = read_parquet_if_present(spark, _paths(root)["results"])
+    if results is None:
         return spark.createDataFrame([], ROLLUP_SCHEMA)
-    return spark.read.parquet(path).select(*ROLLUP_OUTPUT)
+    return results.select(*ROLLUP_OUTPUT)
