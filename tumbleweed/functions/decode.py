@@ -43,7 +43,6 @@ from tumbleweed.schemas import READING_SCHEMA
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
-LONG_MIN, LONG_MAX = -(2**63), 2**63 - 1
 # Epoch milliseconds of 0001-01-01T00:00:00.000Z and 9999-12-31T23:59:59.999Z.
 EVENT_TIME_MIN_MS = -62135596800000
 EVENT_TIME_MAX_MS = 253402300799999

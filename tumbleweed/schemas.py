@@ -86,6 +86,3 @@ MEDIAN_STATE_SCHEMA = T.StructType(
         T.StructField("n", T.LongType()),
     ]
 )
-
-ROLLUP_COLUMNS = [f.name for f in ROLLUP_SCHEMA.fields]
-READING_COLUMNS = [f.name for f in READING_SCHEMA.fields]

@@ -66,14 +66,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``df.checkpoint()`` write under ``spark.checkpoint.dir``; returns that folder."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     return posixpath.join(checkpoint_root(spark), "tumbleweed", job, uuid.uuid4().hex)
