@@ -85,8 +85,9 @@ def value_counts(
 
 
 # Groups with at most this many distinct values are finished in one aggregation whose buffer holds
-# their distinct values; larger groups go through the histogram selection.
-SMALL_GROUP_LIMIT = 4096
+# their distinct values (about 400 KB; the object hash aggregate keeps at most 128 such buffers
+# per task before it sorts instead); larger groups go through the histogram selection.
+SMALL_GROUP_LIMIT = 16384
 
 
 def median_from_counts(
