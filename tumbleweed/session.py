@@ -1,8 +1,9 @@
 """Session construction and the shared work folder.
 
-Jobs that write tables, streaming checkpoints or lineage checkpoints put them under the folder
+Jobs that write tables, streaming checkpoints or intermediate tables put them under the folder
 the cluster names in ``spark.checkpoint.dir``; that folder must be shared storage visible to every
-executor. tumbleweed reads the setting from the session and never invents a machine-local one.
+executor. tumbleweed reads the setting from the session; only a local-mode session (one machine)
+without it gets a private temporary folder.
 """
 
 from __future__ import annotations
@@ -24,21 +25,45 @@ RECOMMENDED_CONF = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Aim scan splits and post-shuffle partitions at 256 MB: large enough to amortise task
+    # overhead, small enough that a partition's sort or hash buffer fits executor memory.
+    "spark.sql.files.maxPartitionBytes": str(256 << 20),
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 << 20),
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Target bytes per shuffle partition before adaptive coalescing.
+SHUFFLE_PARTITION_BYTES = 128 << 20
+
+
+def shuffle_partitions_for(input_bytes: int, minimum: int = 200) -> int:
+    """Initial shuffle partition count for jobs reading ``input_bytes`` of landed data.
+
+    Adaptive execution coalesces partitions that turn out small, but never splits large ones
+    (outside skewed joins), so the initial count must be sized for the biggest shuffle: about
+    100 TB of messages needs some 800k partitions of 128 MB. Streaming queries keep the count of
+    their first checkpoint, so size it for the expected peak before the first start.
+    """
+    return max(minimum, -(-input_bytes // SHUFFLE_PARTITION_BYTES))
+
 
 def build_session(
     master: str | None = None,
     app_name: str = "tumbleweed",
     conf: dict[str, str] | None = None,
+    input_bytes: int | None = None,
 ) -> SparkSession:
     """Create (or reuse) a SparkSession with tumbleweed's recommended settings.
 
     ``conf`` entries override the defaults; ``master`` is left to spark-submit when None.
+    ``input_bytes`` (the landed data a job reads) sizes the shuffle partitions.
     """
     builder = SparkSession.builder.appName(app_name)
+    if input_bytes is not None:
+        builder = builder.config(
+            "spark.sql.shuffle.partitions", str(shuffle_partitions_for(input_bytes))
+        )
     if master:
         builder = builder.master(master)
     for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
