@@ -2,12 +2,17 @@
 
 Layout under a root folder:
 
-* ``offsets/run=<id>``: the (partition, offset) pairs each run consumed;
+* ``offsets/run=<id>``: the offsets each run consumed, as one range per topic partition
+  (lowest, highest, count). Topic offsets are contiguous, so a range is usually dense (count =
+  span) and stands for all its offsets; the exact offsets of a sparse range are kept in
+  ``sparse_offsets/run=<id>``. The consumed record thus stays about one row per partition and
+  run, however many messages were consumed;
 * ``cells/run=<id>/_hour=<h>``: the value-count cells (count, temperature sum and count per
   minute, type name and humidity) that each run added -- the mergeable state;
 * ``results/_hour=<h>``: the current minute results, one folder per hour of windows.
 
-A run (1) anti-joins the landed messages with the offsets of *other* runs, (2) decodes and rolls
+A run (1) drops landed messages that *other* runs consumed (a broadcast range join against the
+dense ranges, an anti-join against sparse offsets), (2) decodes and rolls
 up the new ones into cells, (3) overwrites its own cells and offsets folders, and (4) recomputes
 the results of only the hours it touched, from every run's cells for those hours, with dynamic
 partition overwrite. Every write is keyed by the run id, so repeating a run after a stop writes
@@ -34,7 +39,45 @@ CELL_KEYS = ["_ws", "type_name", "_h"]
 
 
 def _paths(root: str) -> dict[str, str]:
-    return {name: posixpath.join(root, name) for name in ("offsets", "cells", "results")}
+    names = ("offsets", "sparse_offsets", "cells", "results")
+    return {name: posixpath.join(root, name) for name in names}
+
+
+def _unconsumed(spark: SparkSession, landed: DataFrame, paths: dict[str, str], run_id: str):
+    """Landed messages whose offsets no run other than ``run_id`` consumed."""
+    ranges = read_parquet_if_present(spark, paths["offsets"])
+    if ranges is None:
+        return landed
+    dense = ranges.where(
+        (F.col("run") != run_id) & (F.col("n") == F.col("hi") - F.col("lo") + 1)
+    ).select(F.col("topic_partition").alias("_rtp"), "lo", "hi")
+    inside = (
+        (F.col("topic_partition") == F.col("_rtp"))
+        & (F.col("topic_offset") >= F.col("lo"))
+        & (F.col("topic_offset") <= F.col("hi"))
+    )
+    fresh = landed.join(sized_broadcast(dense), inside, "left_anti")
+    sparse = read_parquet_if_present(spark, paths["sparse_offsets"])
+    if sparse is not None:
+        seen = sparse.where(F.col("run") != run_id).select(*MESSAGE_KEY)
+        fresh = fresh.join(seen, MESSAGE_KEY, "left_anti")
+    return fresh
+
+
+def _record_consumed(new: DataFrame, paths: dict[str, str], run_id: str) -> None:
+    """Write the run's consumed offsets as per-partition ranges (exact offsets if sparse)."""
+    ranges = new.groupBy("topic_partition").agg(
+        F.min("topic_offset").alias("lo"),
+        F.max("topic_offset").alias("hi"),
+        F.count(F.lit(1)).alias("n"),
+    )
+    sparse_partitions = ranges.where(F.col("n") != F.col("hi") - F.col("lo") + 1).select(
+        "topic_partition"
+    )
+    new.join(sized_broadcast(sparse_partitions), "topic_partition", "left_semi").select(
+        *MESSAGE_KEY
+    ).write.mode("overwrite").parquet(posixpath.join(paths["sparse_offsets"], f"run={run_id}"))
+    ranges.write.mode("overwrite").parquet(posixpath.join(paths["offsets"], f"run={run_id}"))
 
 
 def incremental_run(
@@ -42,11 +85,7 @@ def incremental_run(
 ) -> None:
     """Fold the messages of ``landed`` that no other run consumed into the stored state."""
     paths = _paths(root)
-    new = landed
-    consumed = read_parquet_if_present(spark, paths["offsets"])
-    if consumed is not None:
-        seen = consumed.where(F.col("run") != run_id)
-        new = landed.join(seen.select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti")
+    new = _unconsumed(spark, landed, paths, run_id)
     new = materialize(new.select(*MESSAGE_KEY, "payload").dropDuplicates(MESSAGE_KEY))
 
     readings = decode_messages(new, keep=list(MESSAGE_KEY))
@@ -59,9 +98,7 @@ def incremental_run(
     cells.write.mode("overwrite").partitionBy("_hour").parquet(
         posixpath.join(paths["cells"], f"run={run_id}")
     )
-    new.select(*MESSAGE_KEY).write.mode("overwrite").parquet(
-        posixpath.join(paths["offsets"], f"run={run_id}")
-    )
+    _record_consumed(new, paths, run_id)
 
     mine = spark.read.parquet(posixpath.join(paths["cells"], f"run={run_id}"))
     touched = mine.select("_hour").distinct()
