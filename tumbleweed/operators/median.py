@@ -99,7 +99,7 @@ def median_from_counts(
     out_count: str | None = "n_values",
     counts_materialized: bool = False,
     small_group_limit: int = SMALL_GROUP_LIMIT,
-    group_stats: DataFrame | None = None,
+    extra_aggs: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Exact median per group from a value-count table (rows with ``n <= 0`` are ignored).
 
@@ -113,40 +113,33 @@ def median_from_counts(
     group in one place. The counts are read more than once, so unless the caller says they are
     already materialized they are written once and read back.
 
-    ``group_stats`` (``keys`` plus any per-group columns) is carried into the result: one row per
-    group it lists, so callers computing other per-group aggregates get them in the same rows.
+    ``extra_aggs`` (output name -> aggregate over the counts' other columns) are computed per
+    group in the same pass: for small groups in the very aggregation that takes the median.
     """
     keys = list(keys)
-    cells = counts.where((F.col(n) > 0) & F.col(value).isNotNull()).select(
-        *keys, F.col(value).alias("_v"), F.col(n).cast("bigint").alias("_n")
-    )
+    extra = dict(extra_aggs or {})
+    cells = counts.where((F.col(n) > 0) & F.col(value).isNotNull()).withColumnsRenamed(
+        {value: "_v", n: "_n"}
+    ).withColumn("_n", F.col("_n").cast("bigint"))
     if not counts_materialized:
         cells = materialize(cells)
-    sizes = cells.groupBy(*keys).agg(F.count(F.lit(1)).alias("_d"), F.sum("_n").alias("_total"))
-    carried = [] if group_stats is None else [c for c in group_stats.columns if c not in keys]
-    if group_stats is not None:
-        sizes = group_stats.join(sizes, keys, "left")
-    # One row per group: written once, it decides the route of every group and tells whether the
-    # histogram selection is needed at all.
-    sizes = materialize(sizes)
-    small_groups = sizes.where(F.coalesce(F.col("_d"), F.lit(0)) <= small_group_limit)
-    large_groups = sizes.where(F.col("_d") > small_group_limit)
-
-    small = (
-        cells.join(small_groups.select(*keys), keys, "left_semi")
-        .groupBy(*keys)
-        .agg(F.percentile(F.col("_v"), F.lit(0.5), F.col("_n")).alias(out))
-    )
-    small = small_groups.join(small, keys, "left") if group_stats is not None else small.join(
-        small_groups.select(*keys, "_total"), keys, "inner"
-    )
-    columns = [*keys, *carried, F.col(out)]
+    sizes = cells.groupBy(*keys).agg(F.count(F.lit(1)).alias("_d"))
+    small_keys = sizes.where(F.col("_d") <= small_group_limit).select(*keys)
+    large_keys = sizes.where(F.col("_d") > small_group_limit).select(*keys)
+
+    aggs = [F.percentile(F.col("_v"), F.lit(0.5), F.col("_n")).alias(out)]
+    aggs += [F.sum("_n").alias("_total")] + [agg.alias(name) for name, agg in extra.items()]
+    small = cells.join(small_keys, keys, "left_semi").groupBy(*keys).agg(*aggs)
+    columns = [*keys, *extra, F.col(out)]
     if out_count:
-        columns.append(F.coalesce(F.col("_total"), F.lit(0)).cast("bigint").alias(out_count))
-    if large_groups.limit(1).count() == 0:
+        columns.append(F.col("_total").cast("bigint").alias(out_count))
+    if large_keys.limit(1).count() == 0:
         return small.select(*columns)
-    large = _selected_median(cells.join(large_groups.select(*keys), keys, "left_semi"), keys, out)
-    large = large_groups.join(large.drop("_total"), keys, "left")
+    large_cells = cells.join(large_keys, keys, "left_semi")
+    large_stats = large_cells.groupBy(*keys).agg(
+        F.sum("_n").alias("_total"), *[agg.alias(name) for name, agg in extra.items()]
+    )
+    large = large_stats.join(_selected_median(large_cells, keys, out).drop("_total"), keys, "left")
     return small.select(*columns).unionByName(large.select(*columns))
 
 

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from tumbleweed.functions.eventtime import event_instant, hhmm_label, window_start_ms
 from tumbleweed.operators.median import median_from_counts
-from tumbleweed.session import materialize
 
 ROLLUP_OUTPUT = ["window_start", "window_time", "type_name", "avg_temperature", "median_humidity"]
 # Ways a single (window, name, humidity) cell is split while landed copies are removed.
@@ -69,17 +68,17 @@ def rollup_cells(
 def stats_from_cells(cells: DataFrame, name_col: str = "type_name") -> DataFrame:
     """Per (``_ws``, name): ``avg_temperature``, ``median_humidity``, ``n_readings``.
 
-    The cells are checkpointed once and feed both the means and the median selection.
+    The cells are written once; the mean is taken in the same aggregation as the median.
     """
     keys = ["_ws", name_col]
-    cells = materialize(cells)
-    means = cells.groupBy(*keys).agg(
-        (F.sum("_tsum") / F.sum("_tcnt")).alias("avg_temperature"),
-        F.sum("n").alias("n_readings"),
-    )
     return median_from_counts(
-        cells, keys, value="_h", n="n", out="median_humidity", out_count=None,
-        counts_materialized=True, group_stats=means,
+        cells,
+        keys,
+        value="_h",
+        n="n",
+        out="median_humidity",
+        out_count="n_readings",
+        extra_aggs={"avg_temperature": F.sum("_tsum") / F.sum("_tcnt")},
     )
 
 
