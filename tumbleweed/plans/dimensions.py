@@ -136,3 +136,50 @@ UNION ALL
 SELECT source, batch_id, 'name_too_long', id, count(*) FROM src WHERE length(type_name) > 100
 GROUP BY source, batch_id, id
 """
+
+# Valid update rows: exact repeats within a batch once; null id or name, names over 100
+# characters, and ids given two different names in one batch are rejected.
+_VALID_UPDATES_SQL = """
+valid AS (
+  SELECT batch_id, id, type_name, submitted_at
+  FROM (
+    SELECT DISTINCT batch_id, id, type_name, submitted_at,
+           count(DISTINCT type_name) OVER (PARTITION BY batch_id, id) AS names
+    FROM (SELECT DISTINCT batch_id, id, type_name, submitted_at FROM device_type_updates)
+  )
+  WHERE id IS NOT NULL AND type_name IS NOT NULL AND length(type_name) <= 100 AND names = 1
+)
+"""
+
+# DuckDB statement of dimension_upsert: the latest valid name per id, other rows unchanged.
+DIMENSION_UPSERT_SQL = f"""
+WITH {_VALID_UPDATES_SQL},
+latest AS (
+  SELECT id, type_name FROM (
+    SELECT id, type_name, row_number() OVER (PARTITION BY id ORDER BY batch_id DESC) AS rk
+    FROM valid
+  ) WHERE rk = 1
+)
+SELECT id, type_name FROM latest
+UNION ALL
+SELECT d.id, d.type_name FROM device_types d WHERE d.id NOT IN (SELECT id FROM latest)
+"""
+
+# DuckDB statement of dimension_history: a version starts when an id's name changes.
+DIMENSION_HISTORY_SQL = f"""
+WITH {_VALID_UPDATES_SQL},
+steps AS (
+  SELECT id, type_name, CAST(NULL AS TIMESTAMPTZ) AS valid_from, 0 AS ord FROM device_types
+  UNION ALL
+  SELECT id, type_name, submitted_at, batch_id FROM valid
+),
+changes AS (
+  SELECT id, type_name, valid_from, ord,
+         lag(type_name) OVER (PARTITION BY id ORDER BY ord) AS prev
+  FROM steps
+),
+versions AS (SELECT * FROM changes WHERE prev IS NULL OR prev <> type_name)
+SELECT id, type_name, valid_from,
+       lead(valid_from) OVER (PARTITION BY id ORDER BY ord) AS valid_to
+FROM versions
+"""
