@@ -65,7 +65,9 @@ def rollup_cells(
     )
 
 
-def stats_from_cells(cells: DataFrame, name_col: str = "type_name") -> DataFrame:
+def stats_from_cells(
+    cells: DataFrame, name_col: str = "type_name", cells_materialized: bool = False
+) -> DataFrame:
     """Per (``_ws``, name): ``avg_temperature``, ``median_humidity``, ``n_readings``.
 
     The cells are written once; the mean is taken in the same aggregation as the median.
@@ -79,6 +81,7 @@ def stats_from_cells(cells: DataFrame, name_col: str = "type_name") -> DataFrame
         out="median_humidity",
         out_count="n_readings",
         extra_aggs={"avg_temperature": F.sum("_tsum") / F.sum("_tcnt")},
+        counts_materialized=cells_materialized,
     )
 
 
