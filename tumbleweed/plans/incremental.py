@@ -15,7 +15,8 @@ A run (1) drops landed messages that *other* runs consumed (a broadcast range jo
 dense ranges, an anti-join against sparse offsets), (2) decodes and rolls
 up the new ones into cells, (3) overwrites its own cells and offsets folders, and (4) recomputes
 the results of only the hours it touched, from every run's cells for those hours, with dynamic
-partition overwrite. Every write is keyed by the run id, so repeating a run after a stop writes
+partition overwrite; partitioned writes are rebalanced by hour so each hour gets few, full files.
+Every write is keyed by the run id, so repeating a run after a stop writes
 the same files again instead of counting anything twice; windows that span runs, or that
 receive late readings, are merged, never replaced.
 """
@@ -95,7 +96,7 @@ def incremental_run(
     cells = rollup_cells(named, MINUTE_MS).withColumn(
         "_hour", F.col("_ws") - F.pmod(F.col("_ws"), F.lit(HOUR_MS))
     )
-    cells.write.mode("overwrite").partitionBy("_hour").parquet(
+    cells.hint("rebalance", "_hour").write.mode("overwrite").partitionBy("_hour").parquet(
         posixpath.join(paths["cells"], f"run={run_id}")
     )
     _record_consumed(new, paths, run_id)
@@ -114,7 +115,9 @@ def incremental_run(
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        results.write.mode("overwrite").partitionBy("_hour").parquet(paths["results"])
+        results.hint("rebalance", "_hour").write.mode("overwrite").partitionBy("_hour").parquet(
+            paths["results"]
+        )
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 

@@ -110,3 +110,24 @@ def materialize(df):
     path = new_run_dir(spark, "stage")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def default_state_partitions(spark: SparkSession) -> int:
+    """State partitions for a new streaming query: two per core of the cluster."""
+    return 2 * spark.sparkContext.defaultParallelism
+
+
+def start_with_state_partitions(spark: SparkSession, writer, state_partitions: int | None):
+    """``writer.start()`` with ``state_partitions`` shuffle (and state store) partitions.
+
+    A streaming query fixes its number of state partitions at its first start and keeps it in
+    the checkpoint, so it is chosen here rather than inherited from whatever the session holds;
+    the session setting is restored once the query has been created.
+    """
+    partitions = state_partitions or default_state_partitions(spark)
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
