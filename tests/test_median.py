@@ -136,3 +136,21 @@ def test_changelog_matches_replay(spark, changes):
     got = {r.v: r.n for r in reconcile(df, ["g"], "v").collect() if r.n > 0}
     bag = replay(changes)
     assert got == {v: bag.count(v) for v in set(bag)}
+
+
+@pytest.mark.parametrize("small_group_limit", [0, 4096])
+def test_extra_aggregates_on_both_paths(spark, small_group_limit):
+    counts = spark.createDataFrame(
+        [(1, 1.0, 2, 10.0), (1, 3.0, 1, 5.0), (2, 4.0, 1, 1.0), (2, 6.0, 1, 3.0)],
+        "g int, value double, n bigint, t double",
+    )
+    got = median_from_counts(
+        counts,
+        ["g"],
+        small_group_limit=small_group_limit,
+        extra_aggs={"t_sum": F.sum("t"), "t_max": F.max("t")},
+    ).collect()
+    assert {r.g: (r.median, r.n_values, r.t_sum, r.t_max) for r in got} == {
+        1: (1.0, 3, 15.0, 10.0),
+        2: (5.0, 2, 4.0, 3.0),
+    }
