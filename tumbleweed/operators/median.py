@@ -30,6 +30,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tumbleweed.operators.lookup import sized_broadcast
 from tumbleweed.session import materialize
 
 SLICE_BITS = 12
@@ -123,19 +124,29 @@ def median_from_counts(
     ).withColumn("_n", F.col("_n").cast("bigint"))
     if not counts_materialized:
         cells = materialize(cells)
-    sizes = cells.groupBy(*keys).agg(F.count(F.lit(1)).alias("_d"))
-    small_keys = sizes.where(F.col("_d") <= small_group_limit).select(*keys)
-    large_keys = sizes.where(F.col("_d") > small_group_limit).select(*keys)
+    # The keys of large groups: few (each holds more than ``small_group_limit`` distinct values),
+    # so they are broadcast after a size check and the cells are split without being shuffled by
+    # group, which would put a hot group's values in one task.
+    large_keys = (
+        cells.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("_d"))
+        .where(F.col("_d") > small_group_limit)
+        .select(*keys)
+    )
+    large_keys = materialize(large_keys)
+    has_large = large_keys.limit(1).count() > 0
+    large_split = sized_broadcast(large_keys) if has_large else None
 
     aggs = [F.percentile(F.col("_v"), F.lit(0.5), F.col("_n")).alias(out)]
     aggs += [F.sum("_n").alias("_total")] + [agg.alias(name) for name, agg in extra.items()]
-    small = cells.join(small_keys, keys, "left_semi").groupBy(*keys).agg(*aggs)
+    small_cells = cells.join(large_split, keys, "left_anti") if has_large else cells
+    small = small_cells.groupBy(*keys).agg(*aggs)
     columns = [*keys, *extra, F.col(out)]
     if out_count:
         columns.append(F.col("_total").cast("bigint").alias(out_count))
-    if large_keys.limit(1).count() == 0:
+    if not has_large:
         return small.select(*columns)
-    large_cells = cells.join(large_keys, keys, "left_semi")
+    large_cells = cells.join(large_split, keys, "left_semi")
     large_stats = large_cells.groupBy(*keys).agg(
         F.sum("_n").alias("_total"), *[agg.alias(name) for name, agg in extra.items()]
     )
