@@ -19,7 +19,7 @@ DELAY_MS = 5_000
 
 
 def arrival_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct accepted readings with their arrival time, computed once (checkpointed)."""
+    """Distinct accepted readings with their arrival time, computed once and written."""
     decoded = decode_messages(
         tables.messages(spark, tables_dir), keep=[*MESSAGE_KEY, "broker_ts"]
     ).dropDuplicates(MESSAGE_KEY)
