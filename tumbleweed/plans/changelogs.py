@@ -89,3 +89,10 @@ SELECT g.type_id, epoch_ms(g.ws) AS window_start, count(k.h) AS n_values,
 FROM groups g LEFT JOIN copies k ON k.type_id = g.type_id AND k.ws = g.ws
 GROUP BY g.type_id, g.ws
 """
+
+
+# Jobs of this module runnable as (spark, tables_dir).
+JOBS = (
+    "median_changelog",
+    "changelog_minute_rollup",
+)

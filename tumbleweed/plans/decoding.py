@@ -102,3 +102,16 @@ def unknown_type_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         event_instant(F.max("event_time")).alias("last_event"),
     )
 
+
+# Jobs of this module runnable as (spark, tables_dir).
+JOBS = (
+    "decode_readings",
+    "quarantine_malformed",
+    "event_time_columns",
+    "window_assign",
+    "window_label",
+    "processing_time_column",
+    "lookup_enrich",
+    "drop_unknown_types",
+    "unknown_type_summary",
+)

@@ -183,3 +183,15 @@ SELECT id, type_name, valid_from,
        lead(valid_from) OVER (PARTITION BY id ORDER BY ord) AS valid_to
 FROM versions
 """
+
+
+# Jobs of this module runnable as (spark, tables_dir).
+JOBS = (
+    "dimension_bootstrap",
+    "dimension_upsert",
+    "dimension_violations",
+    "dimension_history",
+    "shared_type_names",
+    "reprocess_minute_rollup",
+    "versioned_lookup_rollup",
+)

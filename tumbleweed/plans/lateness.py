@@ -118,3 +118,13 @@ def named_readings_with_arrival(spark: SparkSession, tables_dir: str) -> DataFra
     return attach_type_names(
         arrival_readings(spark, tables_dir), tables.device_types(spark, tables_dir), how="inner"
     )
+
+
+# Jobs of this module runnable as (spark, tables_dir).
+JOBS = (
+    "running_watermark",
+    "late_rows",
+    "late_rows_by_window",
+    "continuous_minute_rollup",
+    "arrival_lag_stats",
+)

@@ -125,3 +125,11 @@ GROUP BY s.ws, s.type_name, s.tsum, s.tcnt
 # DuckDB statements of the rollups of gateway states by type name.
 PARTIALS_MINUTE_ROLLUP_SQL = _partials_rollup_sql(60_000)
 PARTIALS_HOURLY_ROLLUP_SQL = _partials_rollup_sql(3_600_000)
+
+
+# Jobs of this module runnable as (spark, tables_dir).
+JOBS = (
+    "median_merge",
+    "partials_minute_rollup",
+    "partials_hourly_rollup",
+)
