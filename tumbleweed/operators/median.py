@@ -133,9 +133,8 @@ def median_from_counts(
         .where(F.col("_d") > small_group_limit)
         .select(*keys)
     )
-    large_keys = materialize(large_keys)
     has_large = large_keys.limit(1).count() > 0
-    large_split = sized_broadcast(large_keys) if has_large else None
+    large_split = sized_broadcast(materialize(large_keys)) if has_large else None
 
     aggs = [F.percentile(F.col("_v"), F.lit(0.5), F.col("_n")).alias(out)]
     aggs += [F.sum("_n").alias("_total")] + [agg.alias(name) for name, agg in extra.items()]
