@@ -23,7 +23,8 @@ def spread_for_decoding(messages: DataFrame) -> DataFrame:
 
     A large input already has many more scan splits than cores and is left alone (no shuffle).
     A small one whose files hold few row groups would leave cores idle while Python decodes, so
-    its rows are dealt round-robin over the cores first.
+    its rows are spread over the cores first, hashed on the message key when it is present: the
+    landed copies of a record then already sit together, and removing them needs no shuffle.
     """
     if messages.isStreaming:
         return messages
@@ -35,6 +36,8 @@ def spread_for_decoding(messages: DataFrame) -> DataFrame:
         return messages
     if splits >= cores:
         return messages
+    if all(c in messages.columns for c in MESSAGE_KEY):
+        return messages.repartition(cores, *MESSAGE_KEY)
     return messages.repartition(cores)
 
 

@@ -2,11 +2,11 @@
 
 Plan shape for readings that may contain landed copies of a message:
 
-1. Hash-partition the readings once on (window, name, humidity, salt), where the salt is a hash
-   of the message key. Copies of one message share all four, so removing copies needs no further
-   shuffle, and counting each humidity value reuses the same partitioning. A hot group is spread
-   over its distinct humidity values, and a hot value (humidity is clamped, so 100.0 is common)
-   over the salt; a second, small aggregation merges the salted partial cells.
+1. Remove landed copies with the readings hashed on the message key (partition, offset) -- uniform
+   by construction, whatever the skew of types, windows or values, and free when the input is
+   already partitioned that way. Counting each humidity value per (window, name) is then a
+   map-side partial aggregation followed by a small shuffle of partial cells, so a hot group or a
+   hot value (humidity is clamped, so 100.0 is common) never lands on one task as raw readings.
 2. The per-(window, name, humidity) cells carry counts and temperature sums: they are the whole
    state of both statistics, far smaller than the readings.
 3. The mean comes from summing cell sums; the median from the distributed exact selection in
@@ -24,8 +24,6 @@ from tumbleweed.functions.eventtime import event_instant, hhmm_label, window_sta
 from tumbleweed.operators.median import median_from_counts
 
 ROLLUP_OUTPUT = ["window_start", "window_time", "type_name", "avg_temperature", "median_humidity"]
-# Ways a single (window, name, humidity) cell is split while landed copies are removed.
-COPY_SALTS = 16
 
 
 def rollup_cells(
@@ -48,20 +46,10 @@ def rollup_cells(
             F.sum("temperature").alias("_tsum"),
             F.count("temperature").alias("_tcnt"),
         )
-    salted = [*keys, "_salt"]
-    r = r.withColumn("_salt", F.pmod(F.xxhash64(*copy_key), F.lit(COPY_SALTS)))
-    partial = (
-        r.repartition(*salted)
-        .dropDuplicates([*copy_key, *salted])
-        .groupBy(*salted)
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum("temperature").alias("_tsum"),
-            F.count("temperature").alias("_tcnt"),
-        )
-    )
-    return partial.groupBy(*keys).agg(
-        F.sum("n").alias("n"), F.sum("_tsum").alias("_tsum"), F.sum("_tcnt").alias("_tcnt")
+    return r.dropDuplicates([*copy_key, *keys]).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("temperature").alias("_tsum"),
+        F.count("temperature").alias("_tcnt"),
     )
 
 
