@@ -1,0 +1 @@
+"""Column-level building blocks: message decoding, JSON encoding and event-time columns."""

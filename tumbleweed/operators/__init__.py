@@ -1,0 +1,2 @@
+"""DataFrame operators: exact distributed median, windowed rollups, readings, lookups,
+changelog reconciliation, lateness replay and dimension maintenance."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs: the watermarked rollup, raw landing and streaming decoding."""
