@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,14 +31,15 @@ from tumbleweed.session import materialize
 LENGTH = 400
 GRAM = 200
 PIECE = 1 << 20  # starts handled at once
-TASK_BYTES = 4 << 20  # text sorted in one task
+TASK_BYTES = 4 << 20  # text compared in one task
+SORT_BYTES = 1 << 17  # text sorted at once, by whole groups: small enough for a processor's cache
+SEPARATOR = b"\xff"  # never occurs in UTF-8
 WIDE_GROUP = 4000  # more different texts than this are compared string by string
-SEPARATOR = 0xFF  # never occurs in UTF-8
 
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 BYTE_VALUES = np.random.default_rng(1).integers(1, 1 << 63, 256, np.uint64)
-RUN_SCHEMA = "doc_id long, text_hash long, start long, stop long, least long, d1 long, d2 long, inner boolean"
+RUN_SCHEMA = "doc_id long, text_hash long, start long, stop long, least long, d1 long, d2 long"
 
 
 def gram_hashes(data: np.ndarray, powers: np.ndarray, inverses: np.ndarray) -> np.ndarray:
@@ -80,7 +82,7 @@ class RunFinder:
             self.inverses = np.cumprod(ones)
 
     def runs(self, data: np.ndarray, ends: np.ndarray) -> Iterator[tuple]:
-        """(text number, start and stop within the buffer, least hash, digests, repeats within).
+        """(text number, start and stop within the buffer, least hash, digest).
 
         ``ends`` are the ends of the texts in the buffer.
         """
@@ -88,20 +90,21 @@ class RunFinder:
         if len(data) < self.length:
             return
         hashes = gram_hashes(data, self.powers, self.inverses)
-        width = self.length - GRAM + 1
-        least = sliding_least(hashes, width)
-        text = np.searchsorted(ends, np.arange(len(least)), side="right")
-        valid = np.arange(len(least)) + self.length <= ends[text]
-        new = np.append(True, (least[1:] != least[:-1]) | (text[1:] != text[:-1]) | (valid[1:] != valid[:-1]))
-        starts = np.flatnonzero(new)
-        stops = np.append(starts[1:], len(least))
+        # The place of a hash in its lower bits: equal hashes count from the left.
+        places = np.arange(len(hashes), dtype=np.uint64)
+        low = np.uint64((1 << self.size.bit_length()) - 1)
+        anchors = sliding_least(hashes & ~low | places, self.length - GRAM + 1) & low
+        anchors = anchors.astype(np.int64)
+        text = np.searchsorted(ends, np.arange(len(anchors)), side="right")
+        valid = np.arange(len(anchors)) + self.length <= ends[text]
+        new = (anchors[1:] != anchors[:-1]) | (text[1:] != text[:-1]) | (valid[1:] != valid[:-1])
+        starts = np.flatnonzero(np.append(True, new))
+        stops = np.append(starts[1:], len(anchors)) - 1 + self.length
         view = memoryview(np.ascontiguousarray(data))
         good = valid[starts]
-        columns = (text[starts], starts, stops, least[starts])
+        columns = (text[starts], starts, stops, hashes[anchors[starts]].view(np.int64))
         for n, a, b, value in zip(*(c[good].tolist() for c in columns), strict=True):
-            digest = xxhash.xxh3_128_digest(view[a : b - 1 + self.length])
-            again = np.count_nonzero(hashes[a : b - 1 + width] == value) > 1
-            yield n, a, b - 1 + self.length, value, digest, again
+            yield n, a, b, value, xxhash.xxh3_128_digest(view[a:b])
 
 
 def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -128,15 +131,14 @@ def find_runs(texts: DataFrame, length: int) -> DataFrame:
                 for left in range(int(bounds[first]), int(bounds[last]), PIECE):
                     right = min(left + PIECE + length - 1, int(bounds[last]))
                     ends = np.minimum(bounds[first + 1 : last + 1], right) - left
-                    for n, a, b, value, digest, again in finder.runs(data[left:right], ends):
+                    for n, a, b, value, digest in finder.runs(data[left:right], ends):
                         shift = left - int(bounds[first + n])
-                        rows.append((ids[first + n], hashes[first + n], a + shift, b + shift, value, digest, again))
+                        rows.append((ids[first + n], hashes[first + n], a + shift, b + shift, value, digest))
                 if rows:
                     columns = list(zip(*rows, strict=True))
                     digests = np.frombuffer(b"".join(columns[5]), "<i8").reshape(-1, 2)
-                    least = np.array(columns[4], np.uint64).view(np.int64)
-                    arrays = [*(pa.array(c, pa.int64()) for c in columns[:4]), pa.array(least)]
-                    arrays += [pa.array(digests[:, 0].copy()), pa.array(digests[:, 1].copy()), pa.array(columns[6])]
+                    numbers = [*columns[:5], digests[:, 0].copy(), digests[:, 1].copy()]
+                    arrays = [pa.array(column, pa.int64()) for column in numbers]
                     yield pa.RecordBatch.from_arrays(arrays, [c.split()[0] for c in RUN_SCHEMA.split(", ")])
                 first = last
 
@@ -144,24 +146,29 @@ def find_runs(texts: DataFrame, length: int) -> DataFrame:
 
 
 def suffix_order(data: np.ndarray, depth: int) -> np.ndarray:
-    """Positions of ``data`` sorted by the ``depth`` bytes from there, by doubling known prefixes."""
+    """Positions of ``data`` sorted by the ``depth`` bytes from there.
+
+    Ranks by a short prefix, put side by side, are the key for a longer one; as many ranks as fit
+    64 bits are joined at once.
+    """
     size = len(data)
     padded = np.concatenate([data, np.zeros(8, np.uint8)]).astype(np.uint64)
     key = np.zeros(size, np.uint64)
     for n in range(8):
         key = (key << np.uint64(8)) | padded[n : n + size]
-    known = 8
+    known, joined = 8, max(2, 63 // (size + 1).bit_length())
     while True:
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         ordered = key[order]
         rank = np.empty(size, np.int64)
         rank[order] = np.cumsum(np.append(0, ordered[1:] != ordered[:-1]))
         if known >= depth or rank[order[-1]] == size - 1:
             return order
-        following = np.zeros(size, np.int64)
-        following[: max(size - known, 0)] = rank[known:] + 1
-        key = rank * (size + 1) + following
-        known *= 2
+        key = rank.copy()
+        for n in range(1, joined):
+            key *= size + 1
+            key[: max(size - n * known, 0)] += rank[n * known :] + 1
+        known *= joined
 
 
 def repeated_starts(data: np.ndarray, length: int) -> np.ndarray:
@@ -176,33 +183,29 @@ def repeated_starts(data: np.ndarray, length: int) -> np.ndarray:
     if not size:
         return np.zeros(0, bool)
     order = suffix_order(data, length)
-    before = data[order - 1].astype(np.int64)  # the Burrows-Wheeler transform
+    before = data[order - 1]  # the Burrows-Wheeler transform
     # Where each suffix goes when its preceding byte is put in front.
     target = np.empty(size, np.int64)
     target[np.argsort(before, kind="stable")] = np.arange(size)
     apart = np.zeros(size + 1, bool)
     apart[[0, size]] = True
-    lows, highs = np.array([0]), np.array([size])
-    first_round = True
-    for _ in range(length):
+    # One byte is in front of every suffix: the first intervals are those of the bytes themselves.
+    sizes = np.bincount(data, minlength=256)
+    highs = np.cumsum(sizes)[sizes > 0]
+    lows = highs - sizes[sizes > 0]
+    apart[highs] = True
+    for _ in range(length - 1):
         if not len(lows):
             break
         sizes = highs - lows
         owner = np.repeat(np.arange(len(lows)), sizes)
-        places = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + lows[owner]
-        # The suffixes of an interval with one preceding byte stay together and in order.
-        moved = np.sort(target[places]) if first_round else target[places]
-        if first_round:
-            byte = np.sort(before)
-            edges = np.append(True, byte[1:] != byte[:-1])
-        else:
-            key = owner * 256 + before[places]
-            rank = np.argsort(key, kind="stable")
-            key, moved = key[rank], moved[rank]
-            edges = np.append(True, key[1:] != key[:-1])
-        first_round = False
-        lows = moved[edges]
-        highs = moved[np.append(np.flatnonzero(edges)[1:] - 1, len(moved) - 1)] + 1
+        places = np.arange(len(owner)) + np.repeat(lows - np.cumsum(sizes) + sizes, sizes)
+        # The suffixes of an interval with one preceding byte stay neighbours when it is put first.
+        key = owner * 256 + before[places]
+        rank = np.argsort(key)
+        key, moved = key[rank], target[places][rank]
+        edges = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+        lows, highs = np.minimum.reduceat(moved, edges), np.maximum.reduceat(moved, edges) + 1
         fresh = ~apart[highs] | ~apart[lows]
         apart[highs] = apart[lows] = True
         lows, highs = lows[fresh], highs[fresh]
@@ -221,13 +224,13 @@ PLACE_SCHEMA = "doc_id long, text_hash long, start long, stop long"
 
 
 def compare_contexts(contexts: DataFrame, length: int) -> DataFrame:
-    """Covered stretches of the texts that occur once, found among all texts of a group."""
+    """Covered stretches of the texts that occur once, found among all texts of a group.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [row for batch in batches for row in batch.select(["doc_id", "text_hash", "start", "n", "context"]).to_pylist()]
-        if not rows:
-            return
-        data = np.frombuffer(b"\xff".join(row["context"] for row in rows) + b"\xff", np.uint8)
+    ``contexts`` are sorted by group within each partition.
+    """
+
+    def compare(rows: list[dict]) -> list[tuple]:
+        data = np.frombuffer(SEPARATOR.join(row["context"] for row in rows) + SEPARATOR, np.uint8)
         repeated, at, found = repeated_starts(data, length), 0, []
         for row in rows:
             size = len(row["context"])
@@ -235,9 +238,23 @@ def compare_contexts(contexts: DataFrame, length: int) -> DataFrame:
                 for a, b in ranges(repeated[at : at + size - length + 1]):
                     found.append((row["doc_id"], row["text_hash"], row["start"] + a, row["start"] + b - 1 + length))
             at += size + 1
-        if found:
-            arrays = [pa.array(column, pa.int64()) for column in zip(*found, strict=True)]
-            yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "text_hash", "start", "stop"])
+        return found
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows: list[dict] = []
+        size = 0
+        for batch in chain(batches, [None]):
+            found = []
+            for row in batch.to_pylist() if batch is not None else [None]:
+                if row is None or (size > SORT_BYTES and row["least"] != rows[-1]["least"]):
+                    found += compare(rows) if rows else []
+                    rows, size = [], 0
+                if row is not None:
+                    rows.append(row)
+                    size += len(row["context"])
+            if found:
+                arrays = [pa.array(column, pa.int64()) for column in zip(*found, strict=True)]
+                yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "text_hash", "start", "stop"])
 
     return contexts.mapInArrow(run, PLACE_SCHEMA)
 
@@ -277,14 +294,13 @@ def repeated_places(texts: DataFrame, length: int) -> tuple[DataFrame, DataFrame
     """Stretches covered by repeated strings, and the texts that can have any."""
     runs = materialize(find_runs(texts, length))
     first = F.min(F.struct("doc_id", "text_hash", "start", "stop")).alias("at")
-    same = runs.groupBy("least", "d1", "d2").agg(F.count("*").alias("n"), F.max("inner").alias("inner"), first)
-    groups = same.groupBy("least").agg(F.count("*").alias("kinds"), F.sum("n").alias("total"), F.max("inner").alias("any_inner"))
-    groups = groups.where("total > 1 or any_inner").select("least", "kinds")
-    marked = materialize(same.join(groups, "least").withColumn("wide", F.col("kinds") > WIDE_GROUP))
+    same = runs.groupBy("least", "d1", "d2").agg(F.count("*").alias("n"), first)
+    groups = same.groupBy("least").agg(F.count("*").alias("kinds"), F.sum("n").alias("total"))
+    marked = materialize(same.join(groups.where("total > 1").select("least", "kinds"), "least"))
 
     whole = runs.join(marked.where("n > 1").select("least", "d1", "d2"), ["least", "d1", "d2"], "left_semi")
     whole = materialize(whole.select("doc_id", "text_hash", "start", "stop"))
-    wanted = marked.where("kinds > 1 or (inner and n = 1)")
+    wanted = marked.where("kinds > 1").withColumn("wide", F.col("kinds") > WIDE_GROUP)
     keys = whole.select("doc_id", "text_hash").union(wanted.select("at.doc_id", "at.text_hash")).distinct()
     holds = texts["doc_id"].eqNullSafe(keys["doc_id"]) & (texts["text_hash"] == keys["text_hash"])
     holders = materialize(texts.join(keys, holds, "left_semi"))
@@ -293,7 +309,7 @@ def repeated_places(texts: DataFrame, length: int) -> tuple[DataFrame, DataFrame
     usual = contexts.where("not wide")
     size = usual.agg(F.sum(F.length("context"))).first()[0] or 0
     parts = int(size // TASK_BYTES) + 1
-    dealt = usual.repartition(max(parts, min(8, size >> 16), 1), "least")
+    dealt = usual.repartition(max(parts, min(8, size >> 16), 1), "least").sortWithinPartitions("least")
     found = compare_contexts(dealt, length).unionByName(compare_strings(contexts.where("wide"), length))
     return whole.unionByName(found), holders
 
