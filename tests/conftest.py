@@ -1,6 +1,5 @@
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
@@ -8,11 +7,6 @@ import pytest
 from tumbleweed.session import build_session
 
 
-def data_dir(sf: str) -> str:
-    """Folder of the test tables at scale factor ``sf``; the root comes from TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], f"sf{sf}")
-
-
 @pytest.fixture(scope="session")
 def spark():
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")

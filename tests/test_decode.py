@@ -107,3 +107,14 @@ readings = st.fixed_dictionaries(
 def test_round_trip_of_encoded_readings(reading):
     got = decode_payload(json.dumps(reading))
     assert got == (reading["type_id"], reading["event_time"], reading["temperature"], reading["humidity"])
+
+
+def test_very_long_numbers_are_rejected_or_read():
+    """Digit strings beyond what int() takes, made up for the test."""
+
+    def text(type_id, event_time):
+        return json.dumps({"type_id": type_id, "event_time": event_time, "temperature": 1, "humidity": 2})
+
+    assert decode_payload(text("9" * 5000, 1)) is None
+    assert decode_payload(text(1, "-" + "9" * 5000)) is None
+    assert decode_payload(text("0" * 5000 + "1", " -007 ")) == (1, -7, 1.0, 2.0)

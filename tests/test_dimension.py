@@ -6,7 +6,7 @@ import datetime as dt
 import os
 
 import brute
-from conftest import data_dir
+from table_folders import data_dir
 from tumbleweed.operators import dimension as dim_ops
 from tumbleweed.plans import dimensions, rollups
 from tumbleweed.sources import tables

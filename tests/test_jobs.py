@@ -9,7 +9,7 @@ import os
 import pytest
 
 import brute
-from conftest import data_dir
+from table_folders import data_dir
 from tumbleweed.functions.decode import decode_payload
 from tumbleweed.plans import (
     archive,

@@ -154,3 +154,12 @@ def test_extra_aggregates_on_both_paths(spark, small_group_limit):
         1: (1.0, 3, 15.0, 10.0),
         2: (5.0, 2, 4.0, 3.0),
     }
+
+
+def test_huge_values_have_one_median_whatever_the_group_size(spark):
+    rows = spark.createDataFrame([(1, 1.7e308), (1, 1.2e308)], "k int, value double")
+    found = {
+        limit: grouped_median(rows, ["k"], "value", small_group_limit=limit).first()["median"]
+        for limit in (0, 4096)
+    }
+    assert found[0] == found[4096] == 1.45e308

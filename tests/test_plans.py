@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_folders import data_dir
 from tumbleweed.operators.median import grouped_median
 from tumbleweed.operators.rollup import rollup_cells
 from tumbleweed.plans.common import named_readings

@@ -46,6 +46,7 @@ INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 # Epoch milliseconds of 0001-01-01T00:00:00.000Z and 9999-12-31T23:59:59.999Z.
 EVENT_TIME_MIN_MS = -62135596800000
 EVENT_TIME_MAX_MS = 253402300799999
+MAX_DIGITS = len(str(EVENT_TIME_MAX_MS))
 # The type id that marks a rejected message; a real reading never carries it.
 REJECTED_TYPE_ID = -1
 
@@ -65,7 +66,10 @@ def _coerce_integer(value, low: int, high: int):
     elif isinstance(value, str):
         if not _INTEGER_TEXT.match(value):
             return None
-        number = int(value)
+        digits = value.strip().lstrip("+-").lstrip("0")
+        if len(digits) > MAX_DIGITS:
+            return None  # outside every accepted range, and perhaps too long for int()
+        number = -int(digits or "0") if value.strip()[0] == "-" else int(digits or "0")
     else:
         return None
     return number if low <= number <= high else None

@@ -194,9 +194,10 @@ def _selected_median(cells: DataFrame, keys: list[str], out: str) -> DataFrame:
             F.max("_total").alias("_total"),
         )
     )
-    # Equal middle values are returned as they are, so huge values cannot overflow the mean.
+    # Halved before adding, as ``percentile`` does for small groups, so huge values cannot overflow.
+    # Equal middle values are returned as they are.
     middle = F.when(F.col("_lo") == F.col("_hi"), F.col("_lo")).otherwise(
-        (F.col("_lo") + F.col("_hi")) / F.lit(2.0)
+        F.col("_lo") * F.lit(0.5) + F.col("_hi") * F.lit(0.5)
     )
     return picked.select(*keys, middle.alias(out), "_total")
 

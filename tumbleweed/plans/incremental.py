@@ -27,6 +27,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tumbleweed.functions.eventtime import HOUR_MS, MINUTE_MS
 from tumbleweed.operators.lookup import attach_type_names, sized_broadcast
@@ -37,6 +38,9 @@ from tumbleweed.session import materialize
 from tumbleweed.sources.files import read_parquet_if_present
 
 CELL_KEYS = ["_ws", "type_name", "_h"]
+# Declared, because run ids such as "1" and "rerun" would otherwise be read back as numbers.
+OFFSET_SCHEMA = "topic_partition int, lo bigint, hi bigint, n bigint, run string"
+SPARSE_SCHEMA = "topic_partition int, topic_offset bigint, run string"
 
 
 def _paths(root: str) -> dict[str, str]:
@@ -46,7 +50,7 @@ def _paths(root: str) -> dict[str, str]:
 
 def _unconsumed(spark: SparkSession, landed: DataFrame, paths: dict[str, str], run_id: str):
     """Landed messages whose offsets no run other than ``run_id`` consumed."""
-    ranges = read_parquet_if_present(spark, paths["offsets"])
+    ranges = read_parquet_if_present(spark, paths["offsets"], OFFSET_SCHEMA)
     if ranges is None:
         return landed
     dense = ranges.where(
@@ -58,7 +62,7 @@ def _unconsumed(spark: SparkSession, landed: DataFrame, paths: dict[str, str], r
         & (F.col("topic_offset") <= F.col("hi"))
     )
     fresh = landed.join(sized_broadcast(dense), inside, "left_anti")
-    sparse = read_parquet_if_present(spark, paths["sparse_offsets"])
+    sparse = read_parquet_if_present(spark, paths["sparse_offsets"], SPARSE_SCHEMA)
     if sparse is not None:
         seen = sparse.where(F.col("run") != run_id).select(*MESSAGE_KEY)
         fresh = fresh.join(seen, MESSAGE_KEY, "left_anti")
@@ -88,6 +92,8 @@ def incremental_run(
     paths = _paths(root)
     new = _unconsumed(spark, landed, paths, run_id)
     new = materialize(new.select(*MESSAGE_KEY, "payload").dropDuplicates(MESSAGE_KEY))
+    if new.isEmpty():
+        return
 
     readings = decode_messages(new, keep=list(MESSAGE_KEY))
     named = attach_type_names(readings, dimension, how="inner").select(
@@ -99,11 +105,18 @@ def incremental_run(
     cells.hint("rebalance", "_hour").write.mode("overwrite").partitionBy("_hour").parquet(
         posixpath.join(paths["cells"], f"run={run_id}")
     )
-    _record_consumed(new, paths, run_id)
-
-    mine = spark.read.parquet(posixpath.join(paths["cells"], f"run={run_id}"))
-    touched = mine.select("_hour").distinct()
-    every = spark.read.parquet(paths["cells"])
+    stored = T.StructType([*cells.schema.fields, T.StructField("run", T.StringType())])
+    every = spark.read.schema(stored).parquet(paths["cells"])
+    # A run counts once its offsets are recorded. One that stopped before left cells behind, whose
+    # messages a later run has read again.
+    finished = read_parquet_if_present(spark, paths["offsets"], OFFSET_SCHEMA)
+    if finished is not None:
+        done = sized_broadcast(finished.select("run").distinct())
+        others = every.where(F.col("run") != run_id).join(done, "run", "left_semi")
+        every = every.where(F.col("run") == run_id).unionByName(others.select(*every.columns))
+    else:
+        every = every.where(F.col("run") == run_id)
+    touched = every.where(F.col("run") == run_id).select("_hour").distinct()
     merged = (
         every.join(sized_broadcast(touched), "_hour", "left_semi")
         .groupBy(*CELL_KEYS)
@@ -120,11 +133,13 @@ def incremental_run(
         )
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    # Last: if the run stops earlier, the next one reads its messages again.
+    _record_consumed(new, paths, run_id)
 
 
 def read_incremental_results(spark: SparkSession, root: str) -> DataFrame:
     """The current minute results of an incremental rollup."""
-    results = read_parquet_if_present(spark, _paths(root)["results"])
+    results = read_parquet_if_present(spark, _paths(root)["results"], ROLLUP_SCHEMA)
     if results is None:
         return spark.createDataFrame([], ROLLUP_SCHEMA)
     return results.select(*ROLLUP_OUTPUT)
