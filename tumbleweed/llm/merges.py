@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 MAX_STATES = 300_000
-MAX_PAIRS = 2_000_000
+MAX_PAIRS = 400_000
 
 
 class Merges:

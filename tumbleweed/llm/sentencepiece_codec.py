@@ -24,7 +24,7 @@ from tumbleweed.llm.arrow import texts_of, with_columns
 from tumbleweed.llm.merges import Merges
 
 SPACE = "▁"  # how a model writes a space
-MAX_WORDS = 800_000
+MAX_WORDS = 450_000
 
 
 class Codec(dict):
