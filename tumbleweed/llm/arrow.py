@@ -28,13 +28,17 @@ def texts_of(batch: pa.RecordBatch, column: str) -> list[str]:
 
 
 def with_columns(
-    df: DataFrame, fields: list[T.StructField], compute: Callable[[pa.RecordBatch], list[pa.Array]]
+    df: DataFrame,
+    fields: list[T.StructField],
+    compute: Callable[[pa.RecordBatch], list[pa.Array]],
+    read_only: tuple[str, ...] = (),
 ) -> DataFrame:
     """``df`` with columns appended that ``compute`` derives from each Arrow batch.
 
-    A column of ``df`` that has the name of a new one is replaced, whatever its case.
+    A column of ``df`` that has the name of a new one is replaced, whatever its case. Columns in
+    ``read_only`` are there for ``compute`` and left out of the result.
     """
-    new = {field.name.lower() for field in fields}
+    new = {field.name.lower() for field in fields} | {name.lower() for name in read_only}
     kept = [name for name in df.columns if name.lower() not in new]
     schema = T.StructType([*df.select(*map(quoted, kept)).schema.fields, *fields])
 

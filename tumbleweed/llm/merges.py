@@ -12,6 +12,8 @@ length of the longest token.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cached_property
+from itertools import zip_longest
 
 MAX_STATES = 300_000
 MAX_PAIRS = 400_000
@@ -27,13 +29,44 @@ class Merges:
 
     def __init__(self, tokens: set[str], rank: Callable[[str, str], int | None]):
         self.rank, self.pairs = rank, {}
-        self.tokens = {token for token in tokens if len(self.merged(token)) == 1}
-        self.prefixes = {token[:n] for token in self.tokens for n in range(1, len(token))}
-
-    def merged(self, text: str) -> list[str]:
+        self.last: dict[str, tuple[float, str, str]] = {}  # the merge that makes each token
+        self.tokens = {token for token in tokens if self.learn(token)}
+        # Tokens whose merges do not come in the order of their ranks; most vocabularies have few.
+        self.unordered: set[str] = set()
+        for token in sorted(self.last, key=len):
+            rank, *parts = self.last[token]
+            if any(p in self.unordered or (p in self.last and self.last[p][0] >= rank) for p in parts):
+                self.unordered.add(token)
+
+    @cached_property
+    def prefixes(self) -> set[str]:
+        return {token[:n] for token in self.tokens for n in range(1, len(token))}
+
+    @cached_property
+    def tree(self) -> dict[str, tuple]:
+        """All tokens by their symbols: each leads to the token that ends there, if any, and to the
+        symbols that can follow."""
+        tree: dict[str, tuple] = {}
+        for token in sorted(self.tokens, key=len, reverse=True):
+            level = tree
+            for n, symbol in enumerate(token, 1):
+                ends, deeper = level.get(symbol, (symbol if n == 1 else None, {}))
+                level[symbol] = (token if n == len(token) else ends, deeper)
+                level = deeper
+        return tree
+
+    def learn(self, token: str) -> bool:
+        """Whether merging the symbols of ``token`` ends in one token; if so, note its last merge."""
+        parts = self.merged(token, 2)
+        rank = self.rank(*parts) if len(parts) == 2 else None
+        if rank is not None:
+            self.last[token] = (rank, *parts)
+        return rank is not None
+
+    def merged(self, text: str, down_to: int = 1) -> list[str]:
         """The tokens of a short text by repeated merging, as the encoding is defined."""
         parts = list(text)
-        while len(parts) > 1:
+        while len(parts) > down_to:
             ranks = [self.rank(a, b) for a, b in zip(parts, parts[1:], strict=False)]
             known = [rank for rank in ranks if rank is not None]
             if not known:
@@ -48,33 +81,58 @@ class Merges:
         if known is None:
             if len(self.pairs) > MAX_PAIRS:
                 self.pairs.clear()
-            known = self.pairs[left, right] = self.merged(left + right) == [left, right]
+            if left in self.unordered or right in self.unordered:
+                known = self.merged(left + right) == [left, right]
+            else:
+                known = not self.crossed(left, right)
+            self.pairs[left, right] = known
         return known
 
+    def crossed(self, left: str, right: str) -> bool:
+        """Whether a merge across the border of two tokens comes before those that make them.
+
+        Takes back, latest first, the merges that made the tokens next to the border. Of equal
+        ranks the one further left is earlier.
+        """
+        last, until, also_equal = self.last, float("inf"), False
+        while True:
+            rank = self.rank(left, right)
+            if rank is not None and (rank < until or (also_equal and rank == until)):
+                return True
+            a, b = last.get(left), last.get(right)
+            if a and (not b or a[0] > b[0]):
+                until, _, left = a
+                also_equal = False
+            elif b:
+                until, right, _ = b
+                also_equal = True
+            else:
+                return False
+
     def encode(self, text: str) -> list[str]:
         """The tokens of ``text``, each emitted as soon as no surviving path can change it.
 
         A path is a pair of the path before it and its last token. ``alive`` has, for each position
-        that a token can still reach from, the text since then and the path up to there. When one
-        position is left, all paths have converged on it and its tokens are certain.
+        that a token can still reach from, the symbols that can follow and the path up to there.
+        When one position is left, all paths have converged on it and its tokens are certain.
         """
         tokens: list[str] = []
-        pairs, known, prefixes = self.pairs, self.tokens, self.prefixes
+        pairs, tree = self.pairs, self.tree
         before = ""  # the last certain token
-        alive: list[tuple[str, tuple | None]] = [("", None)]
-        for symbol in text:
+        alive: list[tuple[dict, tuple | None]] = [(tree, None)]
+        for symbol, coming in zip_longest(text, text[1:]):
             best, following = None, []
-            for since, path in alive:
-                token = since + symbol
-                if best is None and (not since or token in known):
+            for level, path in alive:
+                token, deeper = level.get(symbol, (symbol, ()))  # a symbol that no token starts with
+                if token and not best:
                     last = path[1] if path else before
                     fits = not last or pairs.get((last, token))
                     if fits or (fits is None and self.fits(last, token)):
                         best = (path, token)
-                if token in prefixes:
-                    following.append((token, path))
+                if coming in deeper:
+                    following.append((deeper, path))
             if following:
-                following.append(("", best))
+                following.append((tree, best))
                 alive = following
             else:
                 certain = []
@@ -82,12 +140,7 @@ class Merges:
                     best, token = best
                     certain.append(token)
                 tokens += reversed(certain)
-                before, alive = tokens[-1], [("", None)]
-        certain, path = [], alive[-1][1]
-        while path:
-            path, token = path
-            certain.append(token)
-        tokens += reversed(certain)
+                before, alive = tokens[-1], [(tree, None)]
         return tokens
 
 

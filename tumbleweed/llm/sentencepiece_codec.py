@@ -17,14 +17,13 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tumbleweed.llm.arrow import texts_of, with_columns
 from tumbleweed.llm.merges import Merges
 
 SPACE = "▁"  # how a model writes a space
-MAX_WORDS = 450_000
+MAX_WORDS = 1_000_000
 
 
 class Codec(dict):
@@ -37,6 +36,7 @@ class Codec(dict):
         special = {n for n in range(size) if processor.is_control(n) or processor.is_unknown(n)}
         self.bytes = {n: int(self.pieces[n][3:5], 16) for n in range(size) if processor.is_byte(n)}
         self.byte_ids = {value: n for n, value in self.bytes.items()}
+        self.is_byte = np.isin(np.arange(size), list(self.bytes))
         self.ids = {
             piece: n for n, piece in enumerate(self.pieces) if n not in special | self.bytes.keys()
         }
@@ -72,7 +72,7 @@ class Codec(dict):
         """The text of ``ids``, without the space that encoding puts in front."""
         if not len(ids):
             return ""
-        at = np.flatnonzero(np.isin(ids, self.byte_table))
+        at = np.flatnonzero(self.is_byte[ids])
         parts = list(map(self.surfaces.__getitem__, ids.tolist()))
         for run in np.split(at, np.flatnonzero(np.diff(at) > 1) + 1) if len(at) else ():
             raw = bytes(self.bytes[n] for n in ids[run].tolist())
@@ -80,10 +80,6 @@ class Codec(dict):
         text = "".join(parts)
         return text[1:] if text[:1] == " " else text
 
-    @property
-    def byte_table(self) -> np.ndarray:
-        return np.fromiter(self.bytes, np.int32)
-
 
 def joined_spaces(words: list[str]) -> list[str]:
     """Words of a text split at each space, where empty ones become spaces in front of the next."""
@@ -103,16 +99,19 @@ def codec(model: bytes) -> Codec:
     return Codec(model)
 
 
+def id_lists(found: list[bytes]) -> pa.Array:
+    """Encoded texts as a column of integer lists."""
+    offsets = np.cumsum([0, *map(len, found)]) // 4
+    values = pa.array(np.frombuffer(b"".join(found), "<i4"))
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
 def encode_texts(df: DataFrame, model: bytes, text: str = "text", ids: str = "ids") -> DataFrame:
     """``df`` with the column ``ids`` (array of int) of each whole text."""
     shared = df.sparkSession.sparkContext.broadcast(model)
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-        encoder = codec(shared.value)
-        found = [encoder.encode(value) for value in texts_of(batch, text)]
-        offsets = np.cumsum([0, *map(len, found)]) // 4
-        values = pa.array(np.frombuffer(b"".join(found), "<i4"))
-        return [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)]
+        return [id_lists(list(map(codec(shared.value).encode, texts_of(batch, text))))]
 
     return with_columns(df, [T.StructField(ids, T.ArrayType(T.IntegerType()))], compute)
 
@@ -133,12 +132,23 @@ def decode_ids(df: DataFrame, model: bytes, ids: str = "ids", text: str = "text"
 
 
 def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
-    """Each document's ids, their number, and whether decoding them gives its text again."""
-    rows = encode_texts(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), model)
-    back = decode_ids(rows.withColumnRenamed("text", "original"), model)
-    return back.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_ids"),
-        (F.col("text") == F.col("original")).alias("round_trip"),
-        "ids",
-    )
+    """Each document's ids, their number, and whether decoding them gives its text again.
+
+    Both directions share one pass, so that texts enter Python once and never come back.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def compute(batch: pa.RecordBatch) -> list[pa.Array]:
+        both, texts = codec(shared.value), texts_of(batch, "text")
+        found = list(map(both.encode, texts))
+        same = [
+            both.decode(np.frombuffer(ids, "<i4")) == text for ids, text in zip(found, texts, strict=True)
+        ]
+        return [pa.array([len(ids) // 4 for ids in found], pa.int64()), pa.array(same), id_lists(found)]
+
+    fields = [
+        T.StructField("n_ids", T.LongType()),
+        T.StructField("round_trip", T.BooleanType()),
+        T.StructField("ids", T.ArrayType(T.IntegerType())),
+    ]
+    return with_columns(docs.select("doc_id", "text"), fields, compute, read_only=("text",))
