@@ -53,11 +53,14 @@ def write_records(pages: DataFrame) -> DataFrame:
 
 
 def placed(records: DataFrame) -> DataFrame:
-    """``records`` (archive, page_id, row, content) as an index: position, length, page_id, digest."""
+    """``records`` (archive, page_id, row, content) as an index: position, length, page_id, digest.
+
+    Written as a table, so that later steps do not hash the records again.
+    """
     sizes = records.select("archive", "page_id", "row", F.octet_length("content").alias("length"), F.sha2("content", 256).alias("digest"))
     before = F.expr("coalesce(sum(length) over (partition by archive order by page_id, row rows between unbounded preceding and 1 preceding), 0)")
     place = F.shiftleft(F.col("archive"), ARCHIVE_BITS) + before
-    return sizes.select(place.alias("position"), "length", "page_id", "digest", "row")
+    return materialize(sizes.select(place.alias("position"), "length", "page_id", "digest", "row"))
 
 
 def tree(index: DataFrame) -> list[DataFrame]:
@@ -99,7 +102,8 @@ def audit(index: DataFrame, replica: DataFrame) -> DataFrame:
         if suspects is not None:
             parent = F.shiftright("node", FANOUT_BITS)
             one, other = (x.withColumn("parent", parent).join(suspects, "parent", "left_semi") for x in (one, other))
-        suspects = differing(one, other, "node", "hash").select(F.col("node").alias("parent"))
+        # Written at each level: every level reads the one above twice.
+        suspects = materialize(differing(one, other, "node", "hash").select(F.col("node").alias("parent")))
     below = F.shiftright("position", LEAF_BITS)
     sides = []
     for side, rows in (("expected", index), ("found", replica)):
