@@ -16,13 +16,14 @@ from tumbleweed.plans import (
     decoding,
     dimensions,
     lateness,
+    outages,
     partials,
     rollups,
     streams,
 )
 from tumbleweed.session import build_session
 
-JOB_MODULES = (rollups, decoding, dimensions, changelogs, partials, archive, lateness, streams)
+JOB_MODULES = (rollups, decoding, dimensions, changelogs, partials, archive, lateness, outages, streams)
 
 
 def available_jobs() -> dict:
