@@ -80,6 +80,38 @@ def continuous_minute_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rolled.where(closes <= final_watermark)
 
 
+def late_result_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Old and corrected results of each minute and type name that lost late readings.
+
+    A window that lost a reading had closed by then, so its published result is the rollup of its
+    other readings; it is null where all were late. Only these groups are rolled up again.
+    """
+    named = attach_type_names(
+        watermarked_readings(spark, tables_dir), tables.device_types(spark, tables_dir), how="inner"
+    ).select("_ws", "late", *READING_FIELDS, "type_name")
+    named = materialize(named)
+    group = ["_ws", "type_name"]
+    affected = materialize(
+        named.join(named.where("late").select(*group).distinct(), group, "left_semi").drop("_ws")
+    )
+    published = windowed_rollup(affected.where("not late"), MINUTE_MS, copy_key=None).select(
+        "window_start",
+        "type_name",
+        F.col("avg_temperature").alias("published_avg_temperature"),
+        F.col("median_humidity").alias("published_median_humidity"),
+    )
+    right = windowed_rollup(affected, MINUTE_MS, copy_key=None)
+    return right.join(published, ["window_start", "type_name"], "left").select(
+        "window_start",
+        "window_time",
+        "type_name",
+        "published_avg_temperature",
+        "published_median_humidity",
+        "avg_temperature",
+        "median_humidity",
+    )
+
+
 def arrival_lag_stats(spark: SparkSession, tables_dir: str, delay_ms: int = DELAY_MS) -> DataFrame:
     """How far behind event time readings arrive, per arrival hour and type name.
 
@@ -126,5 +158,6 @@ JOBS = (
     "late_rows",
     "late_rows_by_window",
     "continuous_minute_rollup",
+    "late_result_corrections",
     "arrival_lag_stats",
 )
