@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from tumbleweed.session import materialize
 
-PAGES_EACH = 4096  # page ids of one archive
+ARCHIVE_ROWS_BITS = 12  # an archive holds 4096 neighbouring rows of the table
+ARCHIVES = 1 << 22
 ARCHIVE_BITS = 40  # positions within an archive; the archive's number stands above them
 LEAF_BITS = 20  # a leaf covers the records that start within one mebibyte
-FANOUT_BITS = 8  # each further node covers 256 of those below
+FANOUT_BITS = 11  # each further node covers 2048 of those below
+SIDES = ("expected", "found")
 CRAWLED = "1970-01-01T00:00:00Z"  # the date of records whose page has none
 
 
@@ -43,51 +45,53 @@ def write_records(pages: DataFrame) -> DataFrame:
     """Records of all pages with the place of each: ``position`` counts the bytes before it in its
     archive, below the archive's number.
 
-    An archive holds the pages of ``PAGES_EACH`` neighbouring ids, so its size is bounded. Pages
-    without an id share one archive. Only lengths are moved to find the places, not the records.
+    An archive holds runs of neighbouring rows, whatever their ids, so its size is bounded also if
+    many pages share an id or have none. Only lengths are moved to find the places, not the records.
     """
     crawled = F.lit(CRAWLED)
-    archive = F.coalesce(F.floor(F.col("page_id") / PAGES_EACH) + 1, F.lit(0)).cast("long")
-    rows = pages.select("page_id", archive.alias("archive"), record(F.col("url"), F.col("html"), crawled).alias("content"))
+    rows = pages.select("page_id", record(F.col("url"), F.col("html"), crawled).alias("content"))
     return materialize(rows.withColumn("row", F.monotonically_increasing_id()))
 
 
 def placed(records: DataFrame) -> DataFrame:
-    """``records`` (archive, page_id, row, content) as an index: position, length, page_id, digest.
+    """``records`` (page_id, row, content) as an index: position, length, page_id, digest.
 
     Written as a table, so that later steps do not hash the records again.
     """
-    sizes = records.select("archive", "page_id", "row", F.octet_length("content").alias("length"), F.sha2("content", 256).alias("digest"))
-    before = F.expr("coalesce(sum(length) over (partition by archive order by page_id, row rows between unbounded preceding and 1 preceding), 0)")
+    archive = F.pmod(F.xxhash64(F.shiftright("row", ARCHIVE_ROWS_BITS)), F.lit(ARCHIVES))
+    sizes = records.select(archive.alias("archive"), "page_id", "row", F.octet_length("content").alias("length"), F.sha2("content", 256).alias("digest"))
+    before = F.expr("coalesce(sum(length) over (partition by archive order by row rows between unbounded preceding and 1 preceding), 0)")
     place = F.shiftleft(F.col("archive"), ARCHIVE_BITS) + before
     return materialize(sizes.select(place.alias("position"), "length", "page_id", "digest", "row"))
 
 
-def tree(index: DataFrame) -> list[DataFrame]:
-    """The levels of the Merkle tree, from the leaves (hash ranges of records) to one root.
+def trees(index: DataFrame, replica: DataFrame) -> list[DataFrame]:
+    """The levels of both Merkle trees, from the leaves (hash ranges of records) to the roots.
 
-    Each level has ``node`` and ``hash`` and is written as a table; the next is read from it.
+    Each level has ``node`` and its hash in either tree (``expected``, ``found``), that of nothing
+    where a tree lacks the node. It is written as a table; the next is read from it.
     """
     part = F.struct("position", "length", "digest")
-    levels = [level(index.select(F.shiftright("position", LEAF_BITS).alias("node"), part.alias("part")))]
-    bits = LEAF_BITS
-    while bits < 63:
-        below = levels[-1]
-        levels.append(level(below.select(F.shiftright("node", FANOUT_BITS).alias("node"), F.struct("node", "hash").alias("part"))))
-        bits += FANOUT_BITS
+    leaf = F.shiftright("position", LEAF_BITS).alias("node")
+    nothing = F.lit(None).cast(index.select(part).schema[0].dataType)
+    ours = index.select(leaf, part.alias("expected"), nothing.alias("found"))
+    theirs = replica.select(leaf, nothing.alias("expected"), part.alias("found"))
+    levels = [level(ours.unionByName(theirs))]
+    for _ in range(LEAF_BITS, 63, FANOUT_BITS):
+        parts = [F.struct("node", side).alias(side) for side in SIDES]
+        levels.append(level(levels[-1].select(F.shiftright("node", FANOUT_BITS).alias("node"), *parts)))
     return levels
 
 
 def level(parts: DataFrame) -> DataFrame:
     """Hash the parts of each node in their order. A node has few: at most those of one range."""
-    written = F.transform(F.array_sort(F.collect_list("part")), lambda part: F.concat_ws(":", *(part[name] for name in parts.schema["part"].dataType.names)))
-    return materialize(parts.groupBy("node").agg(F.sha2(F.array_join(written, ","), 256).alias("hash")))
 
+    def joined(side: str) -> Column:
+        fields = parts.schema[side].dataType.names
+        written = F.transform(F.array_sort(F.collect_list(side)), lambda part: F.concat_ws(":", *(part[name] for name in fields)))
+        return F.sha2(F.array_join(written, ","), 256).alias(side)
 
-def differing(one: DataFrame, other: DataFrame, key: str, value: str) -> DataFrame:
-    """Keys whose value differs between two tables, or that one of them lacks."""
-    both = one.select(key, F.col(value).alias("one")).join(other.select(key, F.col(value).alias("other")), key, "full")
-    return both.where(~F.col("one").eqNullSafe(F.col("other")))
+    return materialize(parts.groupBy("node").agg(*map(joined, SIDES)))
 
 
 def audit(index: DataFrame, replica: DataFrame) -> DataFrame:
@@ -96,23 +100,21 @@ def audit(index: DataFrame, replica: DataFrame) -> DataFrame:
     Both tables have position, length, page_id and digest, one row for each record. ``problem`` is
     ``changed``, ``missing`` (not in the replica) or ``added`` (only there).
     """
-    trees = list(zip(tree(index), tree(replica), strict=True))
-    suspects = None
-    for one, other in reversed(trees):
-        if suspects is not None:
-            parent = F.shiftright("node", FANOUT_BITS)
-            one, other = (x.withColumn("parent", parent).join(suspects, "parent", "left_semi") for x in (one, other))
-        # Written at each level: every level reads the one above twice.
-        suspects = materialize(differing(one, other, "node", "hash").select(F.col("node").alias("parent")))
+    *lower, roots = trees(index, replica)
+    suspects = roots.where("expected != found").select(F.col("node").alias("parent"))
+    sound = suspects.isEmpty()  # then nothing below the roots is read
+    for nodes in reversed(lower):
+        under = nodes.withColumn("parent", F.shiftright("node", FANOUT_BITS)).join(suspects, "parent", "left_semi")
+        suspects = under.where("expected != found").select(F.col("node").alias("parent"))
     below = F.shiftright("position", LEAF_BITS)
     sides = []
-    for side, rows in (("expected", index), ("found", replica)):
+    for side, rows in zip(SIDES, (index, replica), strict=True):
         kept = rows.withColumn("parent", below).join(suspects, "parent", "left_semi")
         sides.append(kept.select("position", F.struct("page_id", "length", "digest").alias(side)))
     both = sides[0].join(sides[1], "position", "full")
     same = F.col("expected.digest").eqNullSafe(F.col("found.digest")) & F.col("expected.length").eqNullSafe(F.col("found.length"))
     problem = F.when(F.col("found").isNull(), "missing").when(F.col("expected").isNull(), "added").otherwise("changed")
-    return both.where(~same).select(
+    return both.where(~same & F.lit(not sound)).select(
         F.shiftright("position", ARCHIVE_BITS).alias("archive"),
         F.col("position").bitwiseAND(F.lit((1 << ARCHIVE_BITS) - 1)).alias("offset"),
         F.coalesce("expected.page_id", "found.page_id").alias("page_id"),
