@@ -118,16 +118,20 @@ def default_state_partitions(spark: SparkSession) -> int:
 
 
 def start_with_state_partitions(spark: SparkSession, writer, state_partitions: int | None):
-    """``writer.start()`` with ``state_partitions`` shuffle (and state store) partitions.
+    """``writer.start()`` with ``state_partitions`` shuffle (and state store) partitions in RocksDB.
 
-    A streaming query fixes its number of state partitions at its first start and keeps it in
-    the checkpoint, so it is chosen here rather than inherited from whatever the session holds;
-    the session setting is restored once the query has been created.
+    A streaming query fixes its number of state partitions and its kind of state store at its first
+    start and keeps them in the checkpoint, so they are chosen here rather than inherited from
+    whatever the session holds; the session's settings are restored once the query has been created.
     """
+    store = "spark.sql.streaming.stateStore.providerClass"
     partitions = state_partitions or default_state_partitions(spark)
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    own = {"spark.sql.shuffle.partitions": str(partitions), store: RECOMMENDED_CONF[store]}
+    previous = {key: spark.conf.get(key) for key in own}
+    for key, value in own.items():
+        spark.conf.set(key, value)
     try:
         return writer.start()
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+        for key, value in previous.items():
+            spark.conf.set(key, value)
