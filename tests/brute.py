@@ -60,6 +60,7 @@ def decoded(tables_dir: str) -> dict[tuple, dict]:
                 "temperature": reading[2],
                 "humidity": reading[3],
                 "broker_ts": r["broker_ts"],
+                "msg_key": r["msg_key"],
             }
     return out
 

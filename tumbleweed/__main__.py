@@ -15,6 +15,7 @@ from tumbleweed.plans import (
     changelogs,
     decoding,
     dimensions,
+    gateways,
     lateness,
     outages,
     partials,
@@ -23,7 +24,7 @@ from tumbleweed.plans import (
 )
 from tumbleweed.session import build_session
 
-JOB_MODULES = (rollups, decoding, dimensions, changelogs, partials, archive, lateness, outages, streams)
+JOB_MODULES = (rollups, decoding, dimensions, changelogs, partials, archive, lateness, outages, gateways, streams)
 
 
 def available_jobs() -> dict:

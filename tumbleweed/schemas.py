@@ -66,6 +66,19 @@ PARTIAL_STATE_SCHEMA = T.StructType(
     ]
 )
 
+# What a gateway says it sent in one minute for one device type.
+GATEWAY_STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("state_id", T.LongType()),
+        T.StructField("gateway", T.StringType()),
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("type_id", T.IntegerType()),
+        T.StructField("n_readings", T.LongType()),
+        T.StructField("temperature_sum", T.DoubleType()),
+        T.StructField("humidity_values", T.ArrayType(T.DoubleType())),
+    ]
+)
+
 # One result row of a windowed rollup.
 ROLLUP_SCHEMA = T.StructType(
     [

@@ -15,6 +15,7 @@ from tumbleweed.schemas import (
     CORRECTION_SCHEMA,
     DIMENSION_SCHEMA,
     DIMENSION_UPDATE_SCHEMA,
+    GATEWAY_STATE_SCHEMA,
     MESSAGE_SCHEMA,
     PARTIAL_STATE_SCHEMA,
     READING_SCHEMA,
@@ -27,6 +28,7 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "reading_archive": READING_SCHEMA,
     "reading_corrections": CORRECTION_SCHEMA,
     "median_partials": PARTIAL_STATE_SCHEMA,
+    "gateway_states": GATEWAY_STATE_SCHEMA,
 }
 
 
@@ -63,3 +65,7 @@ def reading_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def median_partials(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "median_partials")
+
+
+def gateway_states(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "gateway_states")
