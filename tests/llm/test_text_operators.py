@@ -166,6 +166,12 @@ def test_quality_is_learned_from_labels_that_are_not_held_out(spark):
     assert quality.isotonic([1, 0, 1], [1, 1, 1]).tolist() == [0.5, 0.5, 1.0]
 
 
+def test_capitals_of_the_worst_line_are_counted_whatever_its_length():
+    in_step = ("A" + "b" * 375) * 64  # one capital in 376 letters
+    lines = ["A" * 63, "A" * 64, "Ab" * 12_000, in_step, "b" * 300 + "\n" + "ÀÉbc" * 50 + "\n\n", ""]
+    assert [quality.statistics(line)[16] for line in lines] == [1, 1, 0.5, 1 / 376, 0.5, 0]
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
     items = spark.createDataFrame([], "item_id long, text string")

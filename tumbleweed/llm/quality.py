@@ -10,6 +10,7 @@ Isotonic regression then maps raw scores to the share of good documents at that
 from __future__ import annotations
 
 import math
+import sys
 from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -47,6 +48,16 @@ def byte_kinds() -> np.ndarray:
 
 
 KINDS = byte_kinds()
+CAPITALS = np.fromiter(map(str.isupper, map(chr, range(sys.maxunicode + 1))), bool)  # by code point
+
+
+def most_capitals(text: str) -> float:
+    """The largest share of capitals that any line of the text has."""
+    letters = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+    breaks = np.flatnonzero(letters == ord("\n"))
+    starts, stops = np.append(0, breaks + 1), np.append(breaks, len(letters))
+    before = np.append(0, np.cumsum(CAPITALS[letters]))
+    return float(((before[stops] - before[starts]) / np.maximum(stops - starts, 1)).max())
 
 
 def statistics(text: str) -> list[float]:
@@ -60,8 +71,6 @@ def statistics(text: str) -> list[float]:
     common = Counter(words)
     repeated = sum(map(str.__eq__, words, words[1:]))
     lines = [line for line in text.split("\n") if line]
-    # Junk often fills a few lines of an otherwise good text: the worst line counts too.
-    upper = max((sum(map(str.isupper, line[:: len(line) // 64 + 1])) / 64 for line in lines), default=0.0)
     return [
         *kinds.tolist(),
         float(-(used * np.log(used)).sum()),
@@ -73,7 +82,7 @@ def statistics(text: str) -> list[float]:
         math.log1p(repeated),
         len(set(lines)) / max(len(lines), 1),
         math.log1p(len(lines)) / 5,
-        upper,
+        most_capitals(text),  # junk often fills a few lines of an otherwise good text
         math.log1p(kinds[JUNK] * len(raw)),
         counts[ord("!")] / n,
         counts[ord("|")] / n,
