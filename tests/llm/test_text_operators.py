@@ -154,6 +154,16 @@ def test_edited_benchmark_items_are_found(spark):
     assert (exact.score, exact.first_word, exact.last_word) == (1.0, 60, 90)
 
 
+def test_edited_copies_of_an_item_that_is_everywhere_are_found(spark):
+    item = [f"item{n}" for n in range(15)]
+    edited = [word if n % 4 != 3 else "changed" for n, word in enumerate(item)]
+    texts = [[f"word{n}x{k}" for k in range(45)] + (item if n % 3 == 0 else []) for n in range(30)]
+    rows = [(n, " ".join(text), "en", "s", 0) for n, text in enumerate([*texts, texts[1] + edited])]
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = decontamination.contaminated(spark.createDataFrame(rows, SCHEMA), benchmark).collect()
+    assert {row.doc_id: row.score for row in found} == dict.fromkeys(range(0, 30, 3), 1.0) | {30: 0.6}
+
+
 def test_quality_is_learned_from_labels_that_are_not_held_out(spark):
     good = "This is a plain sentence about ordinary things, and it ends. "
     rows = [(n, good * (1 + n % 5) if n % 2 else "BUY!! NOW!! " * (3 + n % 7), "en", "s", 0) for n in range(600)]

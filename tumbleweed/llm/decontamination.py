@@ -1,17 +1,15 @@
 """Benchmark passages in training texts, also edited ones.
 
-Rare word n-grams of the test items are seeds. A text that holds a seed is aligned with the item
-around it (Smith-Waterman on words), so copies with changed, missing or added words still score
-high, while texts that merely share a phrase score low.
-
-Whether a seed is rare follows from how often its words occur in the corpus. How often the seed
-itself occurs would mislead: a leaked item can be everywhere. From each word of an item, the seed
-is the shortest n-gram of at least three words that chance alone would hardly produce.
+All runs of three words of the test items are seeds, also frequent ones: a leaked item can be
+everywhere. A text that holds a seed is aligned with the item around it (Smith-Waterman on words),
+so copies with changed, missing or added words still score high, while texts that merely share a
+phrase score low. Most chance hits need no alignment: a passage that lacks too many of the item's
+words can't score enough in any order.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import islice
 from typing import NamedTuple
@@ -24,8 +22,7 @@ from pyspark.sql import types as T
 
 from tumbleweed.llm.arrow import texts_of, with_columns
 
-SEED_WORDS = 3  # a copy with a fifth of its words changed keeps a run of three from 15 words on
-RARE = 1e-7  # chance of a seed at any one word of the corpus
+SEED_WORDS = 3  # from 11 words on, any copy that scores enough keeps a run of three
 LEAST_SCORE = 0.6  # of the item's own score; a fifth of the words changed leaves 0.6
 BLOCK_ITEMS = 20_000  # test items looked for in one pass over the texts
 
@@ -49,47 +46,17 @@ def words_of(text: str) -> list[bytes]:
 
 
 class Seeds(NamedTuple):
-    """Test items, and for the first words of each seed: the whole seed, its item and place."""
+    """Test items, and for each seed: its items and its places in them."""
 
     items: dict[int, list[bytes]]
-    index: dict[tuple[bytes, ...], list[tuple[tuple[bytes, ...], int, int]]]
-
-
-def word_counts(docs: DataFrame, vocabulary: set[bytes]) -> tuple[Counter, int]:
-    """How often each word of the test items occurs in all texts, and the number of all words.
-
-    The result has a row for each word of the items, whatever the size of the corpus.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter = Counter()
-        total = 0
-        for batch in batches:
-            for text in texts_of(batch, "text"):
-                words = words_of(text)
-                total += len(words)
-                found.update(filter(shared.value.__contains__, words))
-        rows = [(word, n) for word, n in found.items()] + [(b"", total)]
-        yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows]), pa.array([r[1] for r in rows])], ["word", "n"])
-
-    rows = docs.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    counts = Counter({bytes(row["word"]): row["n"] for row in rows.collect()})
-    return counts, counts.pop(b"", 0)
+    index: dict[tuple[bytes, ...], list[tuple[int, int]]]
 
 
-def choose_seeds(items: dict[int, list[bytes]], counts: Counter, total: int) -> Seeds:
+def seeds_of(items: dict[int, list[bytes]]) -> Seeds:
     index: dict = defaultdict(list)
     for item, words in items.items():
-        chances = [max(counts[word], 1) / max(total, 1) for word in words]
         for start in range(max(1, len(words) - SEED_WORDS + 1)):
-            end = min(start + SEED_WORDS, len(words))
-            while end < len(words) and np.prod(chances[start:end]) > RARE:
-                end += 1
-            if start and np.prod(chances[start:end]) > RARE:
-                continue  # common words up to the item's end; earlier seeds cover them
-            seed = tuple(words[start:end])
-            index[seed[:SEED_WORDS]].append((seed, item, start))
+            index[tuple(words[start : start + SEED_WORDS])].append((item, start))
     return Seeds(items, dict(index))
 
 
@@ -126,19 +93,21 @@ def leaks_in(words: list[bytes], seeds: Seeds, least: float) -> list[dict]:
         return []
     places: dict[int, set[int]] = defaultdict(set)  # item: where the text would start to copy it
     for at, gram in enumerate(grams):
-        for seed, item, start in seeds.index.get(gram, ()):
-            if len(seed) <= SEED_WORDS or tuple(words[at : at + len(seed)]) == seed:
-                places[item].add(at - start)
+        for item, start in seeds.index.get(gram, ()):
+            places[item].add(at - start)
     found = []
     for item, begins in places.items():
         own, done, best = seeds.items[item], -1, (0.0, 0, 0)
-        slack = len(own) // 3 + 2
+        slack = int((1 - least) * len(own)) + 2  # more words added or missing cost too much
         for begin in sorted(begins):
             if begin <= done:
                 continue  # the last passage looked at reaches this place
             left = max(0, begin - slack)
             done = begin + slack
-            score, first, last = align(own, words[left : done + len(own) + slack])
+            passage = words[left : done + len(own) + slack]
+            if sum(map(set(passage).__contains__, own)) / len(own) < least:
+                continue
+            score, first, last = align(own, passage)
             if score > best[0]:
                 best = (score, left + first, left + last)
         if best[0] >= least:
@@ -156,8 +125,7 @@ def with_leaks(
     """
     added = []
     for number, items in enumerate(item_blocks(benchmark)):
-        counts, total = word_counts(docs, {word for words in items.values() for word in words})
-        seeds = docs.sparkSession.sparkContext.broadcast(tuple(choose_seeds(items, counts, total)))
+        seeds = docs.sparkSession.sparkContext.broadcast(tuple(seeds_of(items)))
         added.append((f"{name} {number}", seeds))
 
     def search(seeds):
