@@ -141,6 +141,22 @@ def test_simhash_classes_equal_brute_force(spark):
     assert [row.component_id for row in found] == classes
 
 
+def test_fingerprints_that_agree_on_many_bits_are_split_and_still_meet(spark):
+    random = np.random.default_rng(3)
+    # All agree on the upper 40 bits, so they share the keys of any first choice of those bits.
+    values = np.unique(random.integers(0, 1 << 24, 1500) | 0x1234567890 << 24)
+    values = np.unique(np.append(values, values[:200] ^ (1 << random.integers(0, 24, 200))))
+    prints = spark.createDataFrame([(int(value),) for value in values], "simhash long")
+    keys = simhash.meeting_keys(prints, 3, large=100)
+    assert keys.groupBy("mask", "key").count().agg({"count": "max"}).first()[0] <= 100
+    near = np.argwhere(np.triu(np.bitwise_count(values[:, None] ^ values) <= 3, 1))
+    met = {(row.mask, row.key, row.value) for row in keys.collect()}
+    masks = {mask for mask, _, _ in met}
+    assert len(near) >= 200
+    for a, b in values[near].tolist():
+        assert any((m, a & m, a) in met and (m, b & m, b) in met for m in masks if a & m == b & m)
+
+
 def test_edited_benchmark_items_are_found(spark):
     item = [f"item{n}" for n in range(30)]
     edited = [word if n % 6 else "changed" for n, word in enumerate(item)]

@@ -9,12 +9,14 @@ pair; choices differ in cost only.
 
 To meet within threshold t of a group, a fingerprint is sent once for each t of its bits left out:
 two fingerprints that agree on all other bits get the same key. Fingerprints that share a key are
-compared, and those within the distance are linked.
+compared, and those within the distance are linked. Where very many share a key, the pigeonhole is
+applied again to the bits that the key leaves open, until no task must compare a large group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations, repeat
 from math import comb
 from typing import NamedTuple
@@ -35,6 +37,7 @@ PIECE = 1 << 16  # shingles whose bits are summed at once
 SEED = 42
 KEY_COST = 20.0  # sending and sorting one key costs as much as comparing so many pairs
 SMALL = 32  # groups of up to so many fingerprints are compared by shifting
+LARGE = 4096  # groups of more fingerprints are split by further bits
 
 
 def fingerprint(text: str, words_each: int) -> int:
@@ -160,21 +163,50 @@ def correlated_groups(related: np.ndarray, count: int) -> list[list[int]]:
     return groups
 
 
-def near_pairs(prints: DataFrame, distance: int = 3) -> DataFrame:
+def finer_masks(mask: int, distance: int) -> list[int]:
+    """Masks of more bits: two values that agree on ``mask`` and differ in up to ``distance`` bits
+    agree on one of them at least."""
+    left = [bit for bit in range(BITS) if not mask >> bit & 1]
+    return [mask | sum(1 << bit for bit in left[n :: distance + 1]) for n in range(distance + 1)]
+
+
+def meeting_keys(prints: DataFrame, distance: int, large: int = LARGE) -> DataFrame:
+    """Rows (``mask``, ``key``, ``value``) in which all fingerprints within ``distance`` bits meet.
+
+    No key has more than ``large`` fingerprints (or 2 to the power of ``distance``, if that is
+    more): those of a larger one get keys of finer masks instead.
+    """
+    spark, value = prints.sparkSession, F.col(prints.columns[0])
+    groups = plan_groups(*bit_statistics(prints), distance)
+    masks = {mask for group in groups for mask in group.masks()}
+    key = F.explode(F.array(*(F.struct(F.lit(signed(m)).alias("mask"), value.bitwiseAND(F.lit(signed(m))).alias("key")) for m in sorted(masks))))
+    sent = prints.select(value.alias("value"), key.alias("at")).select("at.mask", "at.key", "value")
+    done = []
+    while True:
+        sizes = sent.groupBy("mask", "key").agg(F.count("*").alias("n"))
+        crowded = materialize(sizes.where(F.col("n") > max(large, 1 << distance)).select("mask", "key"))
+        wide = [row["mask"] for row in crowded.select("mask").distinct().collect()]
+        if not wide:
+            return reduce(DataFrame.unionByName, done, sent)
+        # At most one key for each ``large`` rows is crowded, so these tables are small.
+        crowded = F.broadcast(crowded)
+        done.append(sent.join(crowded, ["mask", "key"], "left_anti"))
+        pairs = [(mask, signed(finer)) for mask in wide for finer in finer_masks(mask % (1 << BITS), distance)]
+        finer = F.broadcast(spark.createDataFrame(pairs, "mask long, finer long"))
+        split = sent.join(crowded, ["mask", "key"], "left_semi").join(finer, "mask")
+        sent = materialize(
+            split.select(F.col("finer").alias("mask"), F.col("value").bitwiseAND(F.col("finer")).alias("key"), "value").distinct()
+        )
+
+
+def near_pairs(prints: DataFrame, distance: int = 3, large: int = LARGE) -> DataFrame:
     """Links (``a``, ``b``) that connect all different fingerprints within ``distance`` bits.
 
     ``prints`` has one column of different fingerprints. Fingerprints that meet at a key are linked
     pair by pair while they are few, and else by a spanning forest, so the links grow with the
     fingerprints and not with the square of a group.
     """
-    name = prints.columns[0]
-    groups = plan_groups(*bit_statistics(prints), distance)
-    masks = [mask for group in groups for mask in group.masks()]
-    keys = F.explode(
-        F.array(*(F.struct(F.lit(n).alias("mask"), F.col(name).bitwiseAND(F.lit(signed(m))).alias("key")) for n, m in enumerate(masks)))
-    )
-    sent = prints.select(F.col(name).alias("value"), keys.alias("at")).select("at.mask", "at.key", "value")
-    dealt = sent.repartition("mask", "key").sortWithinPartitions("mask", "key", "value")
+    dealt = meeting_keys(prints, distance, large).repartition("mask", "key").sortWithinPartitions("mask", "key", "value")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for mask, key, value in whole_groups(batches):
