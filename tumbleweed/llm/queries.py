@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tumbleweed.llm import (
     decontamination,
     id_files,
+    licenses,
     neighbours,
     quality,
     repeats,
@@ -14,6 +15,7 @@ from tumbleweed.llm import (
     sentencepiece_codec,
     simhash,
     token_counts,
+    whitening,
 )
 from tumbleweed.llm.arrow import tokenizer_file
 
@@ -66,3 +68,13 @@ def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def id_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place, length and checksum of each document in the files of token ids."""
     return id_files.encode_corpus(read(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that every document names, and licence notices in it."""
+    return licenses.scan_documents(read(spark, tables_dir, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector along the eight leading components of all, with unit variance."""
+    return whitening.whiten(read(spark, tables_dir, "embeddings"))
