@@ -79,10 +79,23 @@ def test_id_files_give_back_every_document(docs):
         start += len(ids)
 
 
+def test_remembered_words_have_the_ids_of_the_whole_text():
+    library = Tokenizer.from_file(path("byte_bpe_50k.json"))
+    encoder = id_files.WordIds(tokenizer_file("byte_bpe_50k.json"))
+    parts = ["a", "it's", "é", "漢", "!", "7", " ", "  ", "\n", "\r\n", "\t", "\x1c", "\x1f", "\xa0", "\u3000", "\x85", "😀"]
+    drawn = np.random.default_rng(4).choice(parts, (400, 12))
+    texts = ["".join(row) for row in drawn.tolist()]
+    for some in (texts[:200], texts):
+        ids = [np.frombuffer(found, "<u4").tolist() for found in encoder.encode_all(some)]
+        assert ids == [library.encode(text, add_special_tokens=False).ids for text in some]
+
+
 def test_elias_fano_selects_every_value():
-    for values in ([0], [5, 5, 5, 900], list(range(0, 70_000, 7))):
+    far = [*range(0, 70_000, 7), 9_000_000, *range(9_000_001, 9_000_900)]
+    for values in ([0], [5, 5, 5, 900], [1 << 40], list(range(0, 70_000, 7)), far):
         coded = id_files.EliasFano.encode(np.array(values))
-        assert coded.select(np.arange(len(values)), coded.directory()).tolist() == values
+        assert coded.select(np.arange(len(values))).tolist() == values
+        assert coded.select(np.array([len(values) - 1])).tolist() == values[-1:]
 
 
 def test_repeated_strings_go_and_others_stay(docs):

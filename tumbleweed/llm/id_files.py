@@ -4,11 +4,13 @@ A training run reads ids by position: document n lies between two boundaries of
 ids. The boundaries of a shard are an increasing sequence, so Elias-Fano coding keeps them in about
 two bits a document plus the bits of the mean length, instead of 64, and still finds any of them
 without decoding the others: the lower bits lie in an array of fixed width, the upper bits in a bit
-string in which boundary i is the i-th one, found by a small directory of counts.
+string in which boundary i is the i-th one. The place of every 64th one is stored as well, so that
+finding a boundary starts close to it.
 
 Shards are rows of a parquet table, so that Spark commits them and any store can hold them. Columns:
 ``part`` and ``first_id`` (position of the shard's first id within its part), ``n_ids``, ``ids``
-(little-endian, ``width`` bytes each), ``doc_ids``, and ``low``, ``high``, ``low_bits`` (boundaries).
+(little-endian, ``width`` bytes each), ``doc_ids``, and ``low``, ``high``, ``low_bits``, ``marks``
+(boundaries).
 Parts follow each other in the order of doc_id; ``part_starts`` gives their first positions.
 """
 
@@ -32,7 +34,9 @@ from tumbleweed.llm.arrow import BATCH_ROWS, texts_of
 from tumbleweed.session import materialize
 
 SHARD_IDS = 1 << 19  # a shard is closed when it has so many ids; a longer document has its own
-MAX_WORDS = 800_000
+CACHE_BYTES = 120 << 20  # memory for the ids of words already seen, in each Python worker
+WORD_BYTES = 200  # memory of a remembered word besides its text and ids
+MARKED = 64  # every so many boundaries, the place of one is stored
 SHARD_SCHEMA = T.StructType(
     [
         T.StructField("part", T.IntegerType()),
@@ -44,6 +48,7 @@ SHARD_SCHEMA = T.StructType(
         T.StructField("low", T.BinaryType()),
         T.StructField("high", T.BinaryType()),
         T.StructField("low_bits", T.IntegerType()),
+        T.StructField("marks", T.BinaryType()),
     ]
 )
 
@@ -51,10 +56,10 @@ SHARD_SCHEMA = T.StructType(
 class EliasFano(NamedTuple):
     """An increasing sequence of integers: lower bits apart, upper bits in unary."""
 
-    count: int
     low_bits: int
     low: bytes
     high: bytes
+    marks: bytes  # places of every ``MARKED``-th one of the upper bits, four bytes each
 
     @classmethod
     def encode(cls, values: np.ndarray) -> EliasFano:
@@ -65,20 +70,21 @@ class EliasFano(NamedTuple):
         ones = (values >> low_bits) + np.arange(count)
         high = np.zeros(int(ones[-1]) + 1 if count else 0, bool)
         high[ones] = True
-        return cls(count, low_bits, low.tobytes(), np.packbits(high).tobytes())
+        return cls(low_bits, low.tobytes(), np.packbits(high).tobytes(), ones[::MARKED].astype("<u4").tobytes())
 
-    def directory(self) -> np.ndarray:
-        """Ones before each byte of the upper bits: what ``select`` searches."""
-        ones = np.bitwise_count(np.frombuffer(self.high, np.uint8))
-        return np.concatenate([[0], np.cumsum(ones, dtype=np.int64)])
-
-    def select(self, index: np.ndarray, directory: np.ndarray) -> np.ndarray:
+    def select(self, index: np.ndarray) -> np.ndarray:
         """The values at ``index``, without decoding the others."""
         index = np.asarray(index, np.int64)
-        at = np.searchsorted(directory, index, side="right") - 1
-        bits = np.unpackbits(np.frombuffer(self.high, np.uint8)[at][:, None], axis=1)
-        rank = index - directory[at] + 1
-        within = (np.cumsum(bits, axis=1) < rank[:, None]).sum(axis=1)
+        high = np.frombuffer(self.high, np.uint8)
+        mark = np.frombuffer(self.marks, "<u4")[index // MARKED].astype(np.int64)
+        at = mark >> 3
+        # Ones still to pass, from the start of the mark's byte.
+        rank = index % MARKED + np.bitwise_count(high[at] >> (8 - (mark & 7)).astype(np.uint8))
+        while (further := rank >= np.bitwise_count(high[at])).any():
+            rank = rank - np.where(further, np.bitwise_count(high[at]), 0)
+            at = at + further
+        bits = np.unpackbits(high[at][:, None], axis=1)
+        within = (np.cumsum(bits, axis=1) <= rank[:, None]).sum(axis=1)
         upper = at * 8 + within - index
         places = index[:, None] * self.low_bits + np.arange(self.low_bits)
         low = np.frombuffer(self.low, np.uint8)
@@ -99,10 +105,12 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_str(definition.decode())
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
+        self.used = 0
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
-        if len(self) > MAX_WORDS:
+        if self.used > CACHE_BYTES:
             self.clear()
+            self.used = 0
         whole = [n for n, text in enumerate(texts) if self.special.search(text)]
         parts = [self.CUT.split(text) for text in texts]
         for n in whole:  # the strings of special tokens are found before any cut
@@ -113,6 +121,7 @@ class WordIds(dict):
         new = list(set().union(*parts) - self.keys())
         for word, found in zip(new, self.plain(new), strict=True):
             self[word] = found
+            self.used += WORD_BYTES + len(word) + len(found)
         ids = [b"".join(map(self.__getitem__, own)) for own in parts]
         for n, found in zip(whole, self.plain([texts[n] for n in whole]), strict=True):
             ids[n] = found
@@ -146,7 +155,7 @@ def write_shards(docs: DataFrame, definition: bytes, end_id: int) -> DataFrame:
         row = {
             "part": part, "first_id": first, "n_ids": len(flat), "width": width,
             "ids": flat.tobytes(), "doc_ids": keys,
-            "low": bounds.low, "high": bounds.high, "low_bits": bounds.low_bits,
+            "low": bounds.low, "high": bounds.high, "low_bits": bounds.low_bits, "marks": bounds.marks,
         }
         return pa.RecordBatch.from_pylist([row], schema=SHARD_ARROW)
 
@@ -178,7 +187,7 @@ SHARD_ARROW = pa.schema(
     [
         ("part", pa.int32()), ("first_id", pa.int64()), ("n_ids", pa.int64()), ("width", pa.int32()),
         ("ids", pa.binary()), ("doc_ids", pa.list_(pa.int64())), ("low", pa.binary()),
-        ("high", pa.binary()), ("low_bits", pa.int32()),
+        ("high", pa.binary()), ("low_bits", pa.int32()), ("marks", pa.binary()),
     ]
 )
 
@@ -203,13 +212,14 @@ def read_documents(shards: DataFrame) -> DataFrame:
     schema = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        word_ids.cache_clear()  # this worker may have written shards before
         for batch in batches:
             for row in range(batch.num_rows):
                 x = {name: batch.column(name)[row] for name in batch.schema.names}
                 keys = x["doc_ids"].values
                 ids = np.frombuffer(x["ids"].as_buffer(), f"<u{x['width'].as_py()}").astype("<u4")
-                coded = EliasFano(len(keys), x["low_bits"].as_py(), x["low"].as_py(), x["high"].as_py())
-                bounds = np.concatenate([[0], coded.select(np.arange(len(keys)), coded.directory())])
+                coded = EliasFano(*(x[name].as_py() for name in EliasFano._fields))
+                bounds = np.concatenate([[0], coded.select(np.arange(len(keys)))])
                 sums = [zlib.crc32(ids[a:b]) for a, b in zip(bounds, bounds[1:], strict=False)]
                 first = starts[x["part"].as_py()] + x["first_id"].as_py()
                 yield pa.RecordBatch.from_arrays(
