@@ -27,8 +27,12 @@ def arrival_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def watermarked_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = arrival_readings(spark, tables_dir)
-    return with_watermarks(r, delay_ms=DELAY_MS).withColumn(
+    """Readings with the watermark before each, and whether it had closed the reading's window."""
+    return with_lateness(arrival_readings(spark, tables_dir))
+
+
+def with_lateness(readings: DataFrame) -> DataFrame:
+    return with_watermarks(readings, delay_ms=DELAY_MS).withColumn(
         "_ws", window_start_ms("event_time", MINUTE_MS)
     ).withColumn("late", late_flag("_ws", MINUTE_MS))
 
@@ -70,8 +74,9 @@ def late_rows_by_window(spark: SparkSession, tables_dir: str) -> DataFrame:
 def continuous_minute_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Minute results of a record-at-a-time job: late readings dropped, and only windows that the
     final watermark has closed."""
-    r = watermarked_readings(spark, tables_dir)
-    final_watermark = r.select(F.max("event_time") - F.lit(DELAY_MS)).scalar()
+    readings = arrival_readings(spark, tables_dir)
+    r = with_lateness(readings)
+    final_watermark = readings.select(F.max("event_time") - F.lit(DELAY_MS)).scalar()
     on_time = attach_type_names(
         r.where(~F.col("late")), tables.device_types(spark, tables_dir), how="inner"
     ).select(*MESSAGE_KEY, *READING_FIELDS, "type_name")
