@@ -12,8 +12,9 @@ from tumbleweed.operators.lookup import attach_type_names
 from tumbleweed.operators.median import median_from_counts
 from tumbleweed.operators.readings import MESSAGE_KEY, READING_FIELDS, decode_messages
 from tumbleweed.operators.rollup import windowed_rollup
-from tumbleweed.session import materialize
+from tumbleweed.session import materialize, new_run_dir
 from tumbleweed.sources import tables
+from tumbleweed.sources.published import RESULT_KEY, publish, read_published
 
 DELAY_MS = 5_000
 
@@ -75,38 +76,47 @@ def continuous_minute_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Minute results of a record-at-a-time job: late readings dropped, and only windows that the
     final watermark has closed."""
     readings = arrival_readings(spark, tables_dir)
-    r = with_lateness(readings)
+    return continuous_results(readings, with_lateness(readings), tables.device_types(spark, tables_dir))
+
+
+def continuous_results(readings: DataFrame, judged: DataFrame, dimension: DataFrame) -> DataFrame:
+    """``judged`` are the same readings after ``with_lateness``."""
     final_watermark = readings.select(F.max("event_time") - F.lit(DELAY_MS)).scalar()
-    on_time = attach_type_names(
-        r.where(~F.col("late")), tables.device_types(spark, tables_dir), how="inner"
-    ).select(*MESSAGE_KEY, *READING_FIELDS, "type_name")
+    on_time = attach_type_names(judged.where(~F.col("late")), dimension, how="inner").select(
+        *MESSAGE_KEY, *READING_FIELDS, "type_name"
+    )
     rolled = windowed_rollup(on_time, MINUTE_MS, copy_key=None)
     closes = F.unix_millis("window_start") + F.lit(MINUTE_MS)
     return rolled.where(closes <= final_watermark)
 
 
-def late_result_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Old and corrected results of each minute and type name that lost late readings.
+def late_result_corrections(spark: SparkSession, tables_dir: str, published_dir: str | None = None) -> DataFrame:
+    """Correct published results that lost late readings, and return old and new values of these.
 
-    A window that lost a reading had closed by then, so its published result is the rollup of its
-    other readings; it is null where all were late. Only these groups are rolled up again.
+    ``published_dir`` is the table of published results (see ``tumbleweed.sources.published``); without
+    one, a new table is filled with what a continuous job publishes. Only groups that lost a reading are
+    rolled up again and written; all other published rows stay as they are. Old values are null where all
+    readings of a group were late, so that none had been published.
     """
-    named = attach_type_names(
-        watermarked_readings(spark, tables_dir), tables.device_types(spark, tables_dir), how="inner"
-    ).select("_ws", "late", *READING_FIELDS, "type_name")
-    named = materialize(named)
+    readings = arrival_readings(spark, tables_dir)
+    judged = materialize(with_lateness(readings))
+    dimension = tables.device_types(spark, tables_dir)
+    if published_dir is None:
+        published_dir = new_run_dir(spark, "published_results")
+        publish(continuous_results(readings, judged, dimension), published_dir)
+
+    named = attach_type_names(judged, dimension, how="inner").select("_ws", "late", *READING_FIELDS, "type_name")
     group = ["_ws", "type_name"]
-    affected = materialize(
-        named.join(named.where("late").select(*group).distinct(), group, "left_semi").drop("_ws")
-    )
-    published = windowed_rollup(affected.where("not late"), MINUTE_MS, copy_key=None).select(
-        "window_start",
-        "type_name",
+    affected = named.join(named.where("late").select(*group).distinct(), group, "left_semi")
+    right = windowed_rollup(materialize(affected.select(*READING_FIELDS, "type_name")), MINUTE_MS, copy_key=None)
+    old = read_published(spark, published_dir).select(
+        *RESULT_KEY,
         F.col("avg_temperature").alias("published_avg_temperature"),
         F.col("median_humidity").alias("published_median_humidity"),
     )
-    right = windowed_rollup(affected, MINUTE_MS, copy_key=None)
-    return right.join(published, ["window_start", "type_name"], "left").select(
+    corrections = materialize(right.join(old, RESULT_KEY, "left"))
+    publish(corrections, published_dir)
+    return corrections.select(
         "window_start",
         "window_time",
         "type_name",
