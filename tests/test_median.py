@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import statistics
 
 import pytest
@@ -10,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tumbleweed.operators import changelog
 from tumbleweed.operators.changelog import reconcile
 from tumbleweed.operators.median import grouped_median, median_from_counts, order_bucket
 
@@ -78,7 +80,8 @@ def test_matches_sorting(spark, groups, small_group_limit):
         if math.isinf(expected) or math.isinf(m):
             assert m == expected
         else:
-            assert math.isclose(m, expected, rel_tol=1e-15, abs_tol=0.0) or m == expected
+            # Halves of the smallest numbers are rounded to a whole unit, before or after adding.
+            assert math.isclose(m, expected, rel_tol=1e-15, abs_tol=math.ulp(0.0))
 
 
 @settings(max_examples=10, deadline=None)
@@ -138,6 +141,23 @@ def test_changelog_matches_replay(spark, changes):
     assert got == {v: bag.count(v) for v in set(bag)}
 
 
+def test_stretches_of_a_changelog_merge_in_any_grouping(spark, monkeypatch):
+    """One value takes most of the changes, as made up here, and is dealt over many stretches."""
+    monkeypatch.setattr(changelog, "STRETCH", 7)
+    drawn = random.Random(2)
+    changes = [(drawn.choice([1.0, 1.0, 1.0, 2.0]), drawn.choice([1, -1, -1, 1, 1])) for _ in range(200)]
+    rows = [(3 * i, 1, v, d) for i, (v, d) in enumerate(changes)]
+    df = spark.createDataFrame(rows, "change_seq long, g int, v double, diff int")
+    bag = replay(changes)
+    want = {v: bag.count(v) for v in (1.0, 2.0)}
+    assert {r.v: r.n for r in reconcile(df, ["g"], "v").collect()} == want
+    states = changelog.change_states(df, ["g"], "v")
+    assert states.where("v = 1").count() > 50
+    early = changelog.merge_states(states.where("stretch < 30"), ["g"], "v")  # kept from an earlier run
+    merged = changelog.merge_states(early.unionByName(states.where("stretch >= 30")), ["g"], "v")
+    assert {r.v: r.total - min(0, r.low) for r in merged.collect()} == want
+
+
 @pytest.mark.parametrize("small_group_limit", [0, 4096])
 def test_extra_aggregates_on_both_paths(spark, small_group_limit):
     counts = spark.createDataFrame(
