@@ -46,10 +46,11 @@ def words_of(text: str) -> list[bytes]:
 
 
 class Seeds(NamedTuple):
-    """Test items, and for each seed: its items and its places in them."""
+    """Test items, for each seed its items and its places in them, and how many words seeds have."""
 
     items: dict[int, list[bytes]]
     index: dict[tuple[bytes, ...], list[tuple[int, int]]]
+    lengths: list[int]
 
 
 def seeds_of(items: dict[int, list[bytes]]) -> Seeds:
@@ -57,7 +58,7 @@ def seeds_of(items: dict[int, list[bytes]]) -> Seeds:
     for item, words in items.items():
         for start in range(max(1, len(words) - SEED_WORDS + 1)):
             index[tuple(words[start : start + SEED_WORDS])].append((item, start))
-    return Seeds(items, dict(index))
+    return Seeds(items, dict(index), sorted(set(map(len, index))))
 
 
 def align(item: list[bytes], passage: list[bytes]) -> tuple[float, int, int]:
@@ -88,13 +89,13 @@ def align(item: list[bytes], passage: list[bytes]) -> tuple[float, int, int]:
 
 def leaks_in(words: list[bytes], seeds: Seeds, least: float) -> list[dict]:
     """The best alignment of each item that the text holds a seed of, if it scores enough."""
-    grams = list(zip(*(words[n:] for n in range(SEED_WORDS)), strict=False)) or [tuple(words)]
-    if seeds.index.keys().isdisjoint(grams):
-        return []
     places: dict[int, set[int]] = defaultdict(set)  # item: where the text would start to copy it
-    for at, gram in enumerate(grams):
-        for item, start in seeds.index.get(gram, ()):
-            places[item].add(at - start)
+    for length in seeds.lengths:
+        grams = list(zip(*(words[n:] for n in range(length)), strict=False))
+        if not seeds.index.keys().isdisjoint(grams):
+            for at, gram in enumerate(grams):
+                for item, start in seeds.index.get(gram, ()):
+                    places[item].add(at - start)
     found = []
     for item, begins in places.items():
         own, done, best = seeds.items[item], -1, (0.0, 0, 0)
@@ -121,7 +122,7 @@ def with_leaks(
     """``docs`` with an array of the test items that each whole text holds a copy of.
 
     Items are looked for in blocks of fixed size, each in one pass over the texts. Null or empty
-    items match nothing; items of fewer than three words match as a whole.
+    items match nothing; items of one or two words match wherever all of them stand.
     """
     added = []
     for number, items in enumerate(item_blocks(benchmark)):

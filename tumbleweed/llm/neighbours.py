@@ -11,6 +11,7 @@ result is exact.
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 CELL_ROWS = 16_384  # vectors or queries of one cell at most, up to chance
 TILE_ROWS = 2048
+PAIRS = 1 << 16  # computed in double precision at once
 LEVELS = 127.0
 
 
@@ -30,6 +32,22 @@ def rounded(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return whole, step, np.linalg.norm(vectors - whole * step[:, None], axis=1)
 
 
+def nearest_pairs(a, b, cosines, ids, count: int) -> Iterator[tuple[int, int, float]]:
+    """(row, id, cosine) of the ``count`` nearest of each row among the pairs of a tile.
+
+    Many equal vectors leave all pairs of a tile, so they are computed a bounded number at a time, and
+    of those no more than ``count`` a row go on, the smaller ids first among equal ones.
+    """
+    for first in range(0, len(a), PAIRS):
+        row, other = a[first : first + PAIRS], b[first : first + PAIRS]
+        exact = cosines(row, other)
+        order = np.lexsort((ids[other], -exact, row))
+        begins = np.flatnonzero(np.append(True, row[order][1:] != row[order][:-1]))
+        place = np.arange(len(order)) - np.repeat(begins, np.diff(np.append(begins, len(order))))
+        kept = order[place < count]
+        yield from zip(row[kept].tolist(), ids[other[kept]].tolist(), exact[kept].tolist(), strict=True)
+
+
 def cell_neighbours(query_ids, queries, ids, vectors, count: int) -> list[tuple[int, int, float]]:
     """(query, vector, cosine) of the ``count`` nearest vectors of each query within a cell."""
     lengths, query_lengths = np.linalg.norm(vectors, axis=1), np.linalg.norm(queries, axis=1)
@@ -49,10 +67,13 @@ def cell_neighbours(query_ids, queries, ids, vectors, count: int) -> list[tuple[
             near[query_ids[rows, None] == ids[None, part]] = -np.inf
             if near.shape[1] > count:
                 floor = np.maximum(floor, np.partition(near - bound, -count, axis=1)[:, -count])
+
+            def exact_cosines(a, b, top=top, start=start):
+                found = np.einsum("ij,ij->i", queries[a + top], vectors[b + start])
+                return found / (query_lengths[a + top] * lengths[b + start])
+
             a, b = np.nonzero((near + bound >= floor[:, None]) & (near > -np.inf))
-            exact = np.einsum("ij,ij->i", queries[a + top], vectors[b + start])
-            exact /= query_lengths[a + top] * lengths[b + start]
-            for row, key, cosine in zip(a.tolist(), ids[b + start].tolist(), exact.tolist(), strict=True):
+            for row, key, cosine in nearest_pairs(a, b, exact_cosines, ids[part], count):
                 heap = heaps[row + top]
                 if len(heap) < count:
                     heapq.heappush(heap, (cosine, -key))

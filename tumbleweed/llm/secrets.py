@@ -49,6 +49,21 @@ EXAMPLE_REPOSITORIES = 5  # and so is one found in so many repositories, whoever
 SPAN = "struct<start:int,end:int,kind:int,value_start:int,value_end:int,hash:string>"
 
 
+def running_sums(values: Column) -> Column:
+    """For each entry of an array the sum of it and all before.
+
+    Each round adds the entry half a span further back and doubles the span, so an array of n entries
+    is passed over log n times.
+    """
+    rounds = F.greatest(F.ceil(F.log2(F.size(values))), F.lit(1)).cast("int")
+
+    def add(sums: Column, number: Column) -> Column:
+        back = F.concat(F.array_repeat(F.lit(0), F.pow(F.lit(2), number).cast("int")), sums)
+        return F.slice(F.zip_with(sums, back, lambda a, b: a + b), 1, F.size(sums))
+
+    return F.aggregate(F.sequence(F.lit(0), rounds - 1), values, add)
+
+
 def spans_of(text: Column, number: int) -> Column:
     """The secrets of one kind: positions in characters, the value's position, and its hash.
 
@@ -58,21 +73,11 @@ def spans_of(text: Column, number: int) -> Column:
     kind = KINDS[number]
     hits = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
     between = F.transform(F.split(text, kind.pattern, -1), F.length)
-    empty = F.array().cast("array<struct<start:int,hit:string>>")
-
-    def place(state: Column, hit: Column) -> Column:
-        start = state["at"] + F.element_at(state["between"], state["n"])
-        return F.struct(
-            (start + F.length(hit)).alias("at"),
-            (state["n"] + 1).alias("n"),
-            state["between"].alias("between"),
-            F.concat(state["out"], F.array(F.struct(start.alias("start"), hit.alias("hit")))).alias("out"),
-        )
-
-    first = F.struct(
-        F.lit(0).alias("at"), F.lit(1).alias("n"), between.alias("between"), empty.alias("out")
+    matched = F.concat(F.array(F.lit(0)), F.transform(hits, F.length))
+    starts = running_sums(F.zip_with(between, matched, lambda a, b: a + b))  # and the end of the text
+    placed = F.zip_with(
+        hits, F.slice(starts, 1, F.size(hits)), lambda hit, start: F.struct(start.alias("start"), hit.alias("hit"))
     )
-    placed = F.aggregate(hits, first, place, lambda state: state["out"])
 
     def span(x: Column) -> Column:
         value = F.regexp_extract(x["hit"], kind.pattern, kind.group)
