@@ -285,9 +285,11 @@ def cut_contexts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
         F.collect_list(F.struct("start", "stop", "least", "n", "wide")).alias("runs")
     )
     same = texts["doc_id"].eqNullSafe(at["doc_id"]) & (texts["text_hash"] == at["text_hash"])
-    rows = texts.dropDuplicates(["doc_id", "text_hash"]).alias("t").join(at, same).select("t.*", F.explode("runs").alias("run"))
+    # Encoded before the join, so once for each text and not for each of its runs.
+    data = texts.dropDuplicates(["doc_id", "text_hash"]).withColumn("data", F.encode("text", "UTF-8")).drop("text")
+    rows = data.alias("t").join(at, same).select("t.*", F.explode("runs").alias("run"))
     start, size = F.col("run.start").cast("int") + 1, (F.col("run.stop") - F.col("run.start")).cast("int")
-    return rows.select("doc_id", "text_hash", "run.*", F.substring(F.encode("text", "UTF-8"), start, size).alias("context"))
+    return rows.select("doc_id", "text_hash", "run.*", F.substring("data", start, size).alias("context"))
 
 
 def repeated_places(texts: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
@@ -353,4 +355,5 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         F.coalesce("removed", F.lit(0)).cast("long").alias("n_removed"),
         F.coalesce("spans", F.lit(0)).cast("long").alias("n_spans"),
         F.coalesce("sha", "whole").alias("kept_sha256"),
+        (F.col("n_bytes") - F.coalesce("removed", F.lit(0))).alias("n_kept"),
     )
