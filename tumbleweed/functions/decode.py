@@ -36,6 +36,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tumbleweed.schemas import READING_SCHEMA
 
@@ -46,7 +47,9 @@ INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 # Epoch milliseconds of 0001-01-01T00:00:00.000Z and 9999-12-31T23:59:59.999Z.
 EVENT_TIME_MIN_MS = -62135596800000
 EVENT_TIME_MAX_MS = 253402300799999
-MAX_DIGITS = len(str(EVENT_TIME_MAX_MS))
+EVENT_TIMES = (EVENT_TIME_MIN_MS, EVENT_TIME_MAX_MS)
+# Whatever a BIGINT holds: times in other units than milliseconds.
+ANY_TIMES = (-(2**63), 2**63 - 1)
 # The type id that marks a rejected message; a real reading never carries it.
 REJECTED_TYPE_ID = -1
 
@@ -67,8 +70,8 @@ def _coerce_integer(value, low: int, high: int):
         if not _INTEGER_TEXT.match(value):
             return None
         digits = value.strip().lstrip("+-").lstrip("0")
-        if len(digits) > MAX_DIGITS:
-            return None  # outside every accepted range, and perhaps too long for int()
+        if len(digits) > len(str(high)):
+            return None  # outside the accepted range, and perhaps too long for int()
         number = -int(digits or "0") if value.strip()[0] == "-" else int(digits or "0")
     else:
         return None
@@ -85,20 +88,29 @@ def _coerce_real(value):
     return None
 
 
-def decode_payload(payload):
-    """Decode one message text; returns (type_id, event_time, temperature, humidity) or None."""
+def json_object(payload) -> dict | None:
+    """The one JSON object that a message text is, or None."""
     if payload is None:
         return None
     try:
         obj = json.loads(payload)
     except (ValueError, RecursionError):
         return None
-    if not isinstance(obj, dict):
+    return obj if isinstance(obj, dict) else None
+
+
+def decode_payload(payload, times=EVENT_TIMES):
+    """Decode one message text; returns (type_id, event_time, temperature, humidity) or None.
+
+    ``times`` are the smallest and largest event time to accept.
+    """
+    obj = json_object(payload)
+    if obj is None:
         return None
     type_id = _coerce_integer(obj.get("type_id"), INT_MIN, INT_MAX)
     if type_id is None or type_id == REJECTED_TYPE_ID:
         return None
-    event_time = _coerce_integer(obj.get("event_time"), EVENT_TIME_MIN_MS, EVENT_TIME_MAX_MS)
+    event_time = _coerce_integer(obj.get("event_time"), *times)
     if event_time is None:
         return None
     temperature = _coerce_real(obj.get("temperature"))
@@ -110,26 +122,35 @@ def decode_payload(payload):
     return type_id, event_time, temperature, humidity
 
 
-def decode_series(payloads: pd.Series) -> pd.DataFrame:
+def rejection_reason(payload) -> str:
+    """Why a rejected message is none: ``not_object``, ``missing_field`` or ``bad_value``."""
+    obj = json_object(payload)
+    if obj is None:
+        return "not_object"
+    complete = all(obj.get(field) is not None for field in READING_SCHEMA.names)
+    return "bad_value" if complete else "missing_field"
+
+
+def decode_series(payloads: pd.Series, times=EVENT_TIMES) -> pd.DataFrame:
     """Decode a batch of message texts; rejected messages give a row of nulls."""
-    ids, times, temps, hums = [], [], [], []
+    ids, event_times, temps, hums = [], [], [], []
     for payload in payloads:
-        reading = decode_payload(payload)
+        reading = decode_payload(payload, times)
         if reading is None:
             ids.append(None)
-            times.append(None)
+            event_times.append(None)
             temps.append(None)
             hums.append(None)
         else:
             ids.append(reading[0])
-            times.append(reading[1])
+            event_times.append(reading[1])
             temps.append(reading[2])
             hums.append(reading[3])
     # Arrow-backed columns keep NaN (a real reading value) apart from null (a rejection).
     return pd.DataFrame(
         {
             "type_id": _arrow_series(ids, pa.int32()),
-            "event_time": _arrow_series(times, pa.int64()),
+            "event_time": _arrow_series(event_times, pa.int64()),
             "temperature": _arrow_series(temps, pa.float64()),
             "humidity": _arrow_series(hums, pa.float64()),
         }
@@ -145,15 +166,33 @@ def _decode_udf(payloads: pd.Series) -> pd.DataFrame:
     return decode_series(payloads)
 
 
+@F.pandas_udf(READING_SCHEMA)
+def _decode_any_time_udf(payloads: pd.Series) -> pd.DataFrame:
+    return decode_series(payloads, ANY_TIMES)
+
+
+@F.pandas_udf(StringType())
+def rejection_reasons(payloads: pd.Series) -> pd.Series:
+    """Column form of ``rejection_reason``, for messages known to be rejected."""
+    return payloads.map(rejection_reason)
+
+
 # Marked nondeterministic only so the optimizer evaluates it once per row: otherwise a filter on
 # one of its fields is pushed below the projection and the UDF runs a second time.
 _decode_once = _decode_udf.asNondeterministic()
+_decode_any_time_once = _decode_any_time_udf.asNondeterministic()
 
 
-def decode_payloads(df: DataFrame, payload: str = "payload", out: str = "_reading") -> DataFrame:
+def decode_payloads(
+    df: DataFrame, payload: str = "payload", out: str = "_reading", any_time: bool = False
+) -> DataFrame:
     """``df`` with struct column ``out`` = (type_id, event_time, temperature, humidity) decoded
-    from ``payload``; all fields null when the message is rejected."""
-    return df.withColumn(out, _decode_once(F.col(payload)))
+    from ``payload``; all fields null when the message is rejected.
+
+    With ``any_time``, an event time that is no valid instant in milliseconds is kept.
+    """
+    decode = _decode_any_time_once if any_time else _decode_once
+    return df.withColumn(out, decode(F.col(payload)))
 
 
 def decode_column(payload: Column) -> Column:

@@ -41,20 +41,25 @@ def spread_for_decoding(messages: DataFrame) -> DataFrame:
     return messages.repartition(cores)
 
 
-def with_decoded(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def with_decoded(
+    messages: DataFrame, keep: list[str] | None = None, any_time: bool = False
+) -> DataFrame:
     """Messages with a ``_reading`` struct column; columns in ``keep`` are carried along."""
     keep = keep if keep is not None else [*MESSAGE_KEY, "broker_ts"]
     narrow = spread_for_decoding(messages.select(*keep, "payload"))
-    return decode_payloads(narrow, "payload", "_reading").select(*keep, "_reading")
+    return decode_payloads(narrow, "payload", "_reading", any_time).select(*keep, "_reading")
 
 
-def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def decode_messages(
+    messages: DataFrame, keep: list[str] | None = None, any_time: bool = False
+) -> DataFrame:
     """Accepted messages as typed readings, one row per landed row (copies not yet removed).
 
     Decoding is map-only, so it runs before any shuffle; removing landed copies is left to the
-    consumer, which can fold it into the shuffle it needs anyway.
+    consumer, which can fold it into the shuffle it needs anyway. With ``any_time``, messages whose
+    event time is no valid instant in milliseconds stay as well.
     """
-    decoded = with_decoded(messages, keep)
+    decoded = with_decoded(messages, keep, any_time)
     cols = [c for c in decoded.columns if c != "_reading"]
     return decoded.where(is_accepted(F.col("_reading"))).select(
         *cols, *[F.col("_reading").getField(f).alias(f) for f in READING_FIELDS]

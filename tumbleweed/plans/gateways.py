@@ -1,11 +1,13 @@
-"""Gateways checked against the topic: who loses readings on the way, and who sends them twice."""
+"""Gateways checked against the topic: who loses readings on the way, who sends them twice, and the
+minute results with what was lost."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tumbleweed.functions.eventtime import MINUTE_MS, event_instant, instant_ms, window_start_ms
+from tumbleweed.functions.eventtime import MINUTE_MS, event_instant, hhmm_label, instant_ms, window_start_ms
+from tumbleweed.operators.lookup import attach_type_names
 from tumbleweed.operators.median import median_from_counts, value_counts
 from tumbleweed.operators.readings import MESSAGE_KEY, decode_messages
 from tumbleweed.session import materialize
@@ -68,5 +70,62 @@ def gateway_partial_consistency(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
+def gateway_recovered_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The minute rollup with readings that gateways lost on the way filled in from their states.
+
+    Where a gateway's states count more readings of a minute and type than landed from it, they take
+    the place of the landed ones. ``n_recovered`` counts what that adds; rows without any equal those
+    of the plain minute rollup.
+    """
+    minute = window_start_ms(instant_ms("window_start"), MINUTE_MS)
+    states = tables.gateway_states(spark, tables_dir).dropDuplicates(["state_id"]).withColumn("_ws", minute)
+    landed = materialize(
+        decode_messages(tables.messages(spark, tables_dir), keep=[*MESSAGE_KEY, "msg_key"])
+        .dropDuplicates(MESSAGE_KEY)
+        .select(
+            window_start_ms("event_time", MINUTE_MS).alias("_ws"),
+            "type_id", F.col("msg_key").alias("gateway"), "temperature", "humidity",
+        )
+    )
+    keyed, unkeyed = landed.where("gateway is not null"), landed.where("gateway is null")
+    source = [*GROUP, "gateway"]
+    sent = states.groupBy(*source).agg(F.sum("n_readings").alias("sent"))
+    arrived = keyed.groupBy(*source).agg(F.count("*").alias("arrived"))
+    lost = (F.col("sent") - F.coalesce("arrived", F.lit(0))).alias("n_recovered")
+    lossy = materialize(sent.join(arrived, source, "left").select(*source, lost).where("n_recovered > 0"))
+
+    dimension = tables.device_types(spark, tables_dir)
+    group = ["_ws", "type_name"]
+
+    def named(rows: DataFrame) -> DataFrame:
+        return attach_type_names(rows, dimension, how="inner")
+
+    stayed = materialize(
+        named(keyed.join(lossy, source, "left_anti").unionByName(unkeyed))
+        .groupBy(*group, (F.col("humidity") + F.lit(0.0)).alias("value"))
+        .agg(F.count("*").alias("n"), F.sum("temperature").alias("temperature_sum"))
+    )
+    filled = named(states.join(lossy.select(*source), source, "left_semi"))
+    sums = (
+        stayed.select(*group, F.col("n").alias("n_readings"), "temperature_sum")
+        .unionByName(filled.select(*group, "n_readings", "temperature_sum"))
+        .unionByName(named(lossy).select(*group, "n_recovered"), allowMissingColumns=True)
+        .groupBy(*group)
+        .agg(
+            F.sum("n_readings").alias("n_readings"),
+            F.coalesce(F.sum("n_recovered"), F.lit(0)).alias("n_recovered"),
+            (F.sum("temperature_sum") / F.sum("n_readings")).alias("avg_temperature"),
+        )
+    )
+    values = filled.select(*group, F.explode("humidity_values").alias("humidity"))
+    counts = stayed.select(*group, "value", "n").unionByName(value_counts(values, group, "humidity"))
+    summed = counts.groupBy(*group, "value").agg(F.sum("n").alias("n"))
+    medians = median_from_counts(summed, group, out="median_humidity", out_count=None)
+    return sums.join(medians, group, "left").select(
+        event_instant("_ws").alias("window_start"), hhmm_label("_ws").alias("window_time"), "type_name",
+        "n_readings", "n_recovered", "avg_temperature", "median_humidity",
+    )
+
+
 # Jobs of this module runnable as (spark, tables_dir).
-JOBS = ("gateway_partial_consistency",)
+JOBS = ("gateway_partial_consistency", "gateway_recovered_rollup")
