@@ -11,20 +11,27 @@ from __future__ import annotations
 import argparse
 
 from tumbleweed.plans import (
+    accounting,
     archive,
     changelogs,
     decoding,
     dimensions,
     gateways,
     lateness,
+    nightly,
     outages,
     partials,
     rollups,
     streams,
+    time_units,
+    unusual,
 )
 from tumbleweed.session import build_session
 
-JOB_MODULES = (rollups, decoding, dimensions, changelogs, partials, archive, lateness, outages, gateways, streams)
+JOB_MODULES = (
+    rollups, decoding, dimensions, changelogs, partials, archive, lateness, outages, gateways, streams,
+    accounting, nightly, time_units, unusual,
+)
 
 
 def available_jobs() -> dict:
