@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import statistics
 from collections import defaultdict
 
 import pyarrow.parquet as pq
@@ -24,16 +25,7 @@ def rows(tables_dir: str, name: str) -> list[dict]:
 
 
 def median(values: list[float]):
-    if not values:
-        return None
-    s = sorted(values)
-    n = len(s)
-    mid = n // 2
-    if n % 2:
-        return s[mid]
-    if s[mid - 1] == s[mid]:
-        return s[mid]
-    return (s[mid - 1] + s[mid]) / 2.0
+    return statistics.median(values) if values else None
 
 
 def instant(ms: int) -> dt.datetime:

@@ -59,6 +59,6 @@ def test_small_and_large_groups_together(spark):
         assert abs(got[g] - float(np.median(vs))) <= 1e-9 * max(1.0, abs(float(np.median(vs))))
 
 
-def test_cells_are_spread_by_salt(spark):
+def test_cells_hold_at_least_one_reading(spark):
     cells = rollup_cells(named_readings(spark, data_dir("0.001")), 60_000)
     assert cells.where(F.col("n") <= 0).count() == 0
