@@ -59,3 +59,18 @@ def test_runs_merge_windows_and_skip_consumed_offsets(spark, tmp_path):
         incremental_run(spark, spark.createDataFrame(rows, MESSAGE_SCHEMA), dim, root, run_id)
     got = {r.window_time: r.median_humidity for r in read_incremental_results(spark, root).collect()}
     assert got == {"00:05": 2.5, "00:06": 8.0}
+
+
+def test_a_run_keeps_typed_readings_and_no_message_text(spark, tmp_path, monkeypatch):
+    dim = spark.createDataFrame([(1, "probe")], "id int, type_name string")
+    root, kept = str(tmp_path / "incremental"), []
+
+    def keep(df):
+        kept.append(df.columns)
+        return df
+
+    monkeypatch.setattr(incremental, "materialize", keep)
+    rows = [message(0, 0, 5, 1.0), message(0, 0, 5, 1.0), message(0, 1, 5, 4.0)]
+    incremental_run(spark, spark.createDataFrame(rows, MESSAGE_SCHEMA), dim, root, "a")
+    assert kept == [["topic_partition", "topic_offset", "type_id", "event_time", "temperature", "humidity"]]
+    assert [r.median_humidity for r in read_incremental_results(spark, root).collect()] == [2.5]

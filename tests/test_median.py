@@ -183,3 +183,11 @@ def test_huge_values_have_one_median_whatever_the_group_size(spark):
         for limit in (0, 4096)
     }
     assert found[0] == found[4096] == 1.45e308
+
+
+@pytest.mark.parametrize("limit", [1, 100])
+def test_counts_of_a_value_may_be_split_over_rows(spark, limit):
+    rows = [("a", 1.0, 2), ("a", 3.0, 1), ("a", 1.0, 1), ("a", 3.0, 2), ("b", 5.0, 1), ("b", 2.0, 1), ("b", 5.0, 1)]
+    counts = spark.createDataFrame(rows, "k string, value double, n bigint")
+    got = median_from_counts(counts, ["k"], small_group_limit=limit).collect()
+    assert {r.k: (r.median, r.n_values) for r in got} == {"a": (2.0, 6), "b": (5.0, 3)}

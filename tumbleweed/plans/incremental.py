@@ -12,8 +12,9 @@ Layout under a root folder:
 * ``results/_hour=<h>``: the current minute results, one folder per hour of windows.
 
 A run (1) drops landed messages that *other* runs consumed (a broadcast range join against the
-dense ranges, an anti-join against sparse offsets), (2) decodes and rolls
-up the new ones into cells, (3) overwrites its own cells and offsets folders, and (4) recomputes
+dense ranges, an anti-join against sparse offsets), (2) decodes the new ones where they are read, so
+that only short typed rows are shuffled to remove landed copies, and rolls them up into cells,
+(3) overwrites its own cells and offsets folders, and (4) recomputes
 the results of only the hours it touched, from every run's cells for those hours, with dynamic
 partition overwrite; partitioned writes are rebalanced by hour so each hour gets few, full files.
 Every write is keyed by the run id, so repeating a run after a stop writes
@@ -29,15 +30,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tumbleweed.functions.decode import decode_payloads
 from tumbleweed.functions.eventtime import HOUR_MS, MINUTE_MS
 from tumbleweed.operators.lookup import attach_type_names, sized_broadcast
-from tumbleweed.operators.readings import MESSAGE_KEY, READING_FIELDS, decode_messages
+from tumbleweed.operators.readings import MESSAGE_KEY, READING_FIELDS, spread_for_decoding
 from tumbleweed.operators.rollup import ROLLUP_OUTPUT, label_windows, rollup_cells, stats_from_cells
 from tumbleweed.schemas import ROLLUP_SCHEMA
 from tumbleweed.session import materialize
 from tumbleweed.sources.files import read_parquet_if_present
 
-CELL_KEYS = ["_ws", "type_name", "_h"]
 # Declared, because run ids such as "1" and "rerun" would otherwise be read back as numbers.
 OFFSET_SCHEMA = "topic_partition int, lo bigint, hi bigint, n bigint, run string"
 SPARSE_SCHEMA = "topic_partition int, topic_offset bigint, run string"
@@ -90,16 +91,16 @@ def incremental_run(
 ) -> None:
     """Fold the messages of ``landed`` that no other run consumed into the stored state."""
     paths = _paths(root)
-    new = _unconsumed(spark, landed, paths, run_id)
-    new = materialize(new.select(*MESSAGE_KEY, "payload").dropDuplicates(MESSAGE_KEY))
+    unread = _unconsumed(spark, landed.select(*MESSAGE_KEY, "payload"), paths, run_id)
+    decoded = decode_payloads(spread_for_decoding(unread, landed), "payload", "_reading")
+    # Rejected messages stay, without values: they are consumed too.
+    new = materialize(decoded.select(*MESSAGE_KEY, "_reading.*").dropDuplicates(MESSAGE_KEY))
     if new.isEmpty():
         return
 
-    readings = decode_messages(new, keep=list(MESSAGE_KEY))
-    named = attach_type_names(readings, dimension, how="inner").select(
-        *MESSAGE_KEY, *READING_FIELDS, "type_name"
-    )
-    cells = rollup_cells(named, MINUTE_MS).withColumn(
+    readings = new.where("type_id is not null").select(*READING_FIELDS)
+    named = attach_type_names(readings, dimension.select("id", "type_name").distinct(), how="inner")
+    cells = rollup_cells(named, MINUTE_MS, copy_key=None).withColumn(
         "_hour", F.col("_ws") - F.pmod(F.col("_ws"), F.lit(HOUR_MS))
     )
     cells.hint("rebalance", "_hour").write.mode("overwrite").partitionBy("_hour").parquet(
@@ -117,12 +118,9 @@ def incremental_run(
     else:
         every = every.where(F.col("run") == run_id)
     touched = every.where(F.col("run") == run_id).select("_hour").distinct()
-    merged = (
-        every.join(sized_broadcast(touched), "_hour", "left_semi")
-        .groupBy(*CELL_KEYS)
-        .agg(F.sum("n").alias("n"), F.sum("_tsum").alias("_tsum"), F.sum("_tcnt").alias("_tcnt"))
-    )
-    results = label_windows(stats_from_cells(merged)).withColumn(
+    # The statistics add up cells of the same value, so the runs' cells need no merging before.
+    merged = every.join(sized_broadcast(touched), "_hour", "left_semi")
+    results = label_windows(stats_from_cells(merged, cells_materialized=True)).withColumn(
         "_hour", F.unix_millis("window_start") - F.pmod(F.unix_millis("window_start"), F.lit(HOUR_MS))
     )
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
