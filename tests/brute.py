@@ -25,7 +25,12 @@ def rows(tables_dir: str, name: str) -> list[dict]:
 
 
 def median(values: list[float]):
-    return statistics.median(values) if values else None
+    if not values:
+        return None
+    low, high = statistics.median_low(values), statistics.median_high(values)
+    if math.isfinite(low) and math.isfinite(high) and math.isinf(low + high):
+        return low / 2 + high / 2  # the sum of two huge values overflows, their mean does not
+    return statistics.median(values)
 
 
 def instant(ms: int) -> dt.datetime:
