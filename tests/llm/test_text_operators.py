@@ -90,6 +90,16 @@ def test_remembered_words_have_the_ids_of_the_whole_text():
         assert ids == [library.encode(text, add_special_tokens=False).ids for text in some]
 
 
+def test_a_word_is_encoded_once_whatever_mark_follows_it():
+    library = Tokenizer.from_file(path("byte_bpe_50k.json"))
+    encoder = id_files.WordIds(tokenizer_file("byte_bpe_50k.json"))
+    texts = ["A gate, a gate.\nGate! (gate) \"gate\"", "the gate; gate's *gate*\n\nGate \nGate", "gate<|endoftext|>gate,"]
+    ids = [np.frombuffer(found, "<u4").tolist() for found in encoder.encode_all(texts)]
+    assert ids == [library.encode(text, add_special_tokens=False).ids for text in texts]
+    encoder.encode_all([" gate" + mark for mark in ".,;:!?)"])
+    assert [word for word in encoder if word.startswith(" gate") and word != " gate's"] == [" gate"]
+
+
 def test_elias_fano_selects_every_value():
     far = [*range(0, 70_000, 7), 9_000_000, *range(9_000_001, 9_000_900)]
     for values in ([0], [5, 5, 5, 900], [1 << 40], list(range(0, 70_000, 7)), far):
