@@ -124,6 +124,34 @@ def test_repeated_strings_go_and_others_stay(docs):
         assert row.kept_sha256 == hashlib.sha256(kept).hexdigest()
 
 
+def test_starts_of_repeated_strings_in_drawn_texts():
+    """The texts are made up for the test; many have long periods of few letters."""
+    rng = np.random.default_rng(7)
+    for length in (9, 30, 206):
+        block = rng.integers(97, 99, 2 * length, np.uint8).tobytes()
+        parts = [block[:length], block[length // 2 :], b"ab" * length, b"a" * 9, b"b", b"\xff"]
+        for _ in range(20):
+            data = b"".join(parts[n] for n in rng.integers(0, len(parts), 12)) + b"\xff"
+            found = repeats.repeated_starts(np.frombuffer(data, np.uint8), length)
+            strings = [data[n : n + length] for n in range(len(data) - length + 1)]
+            counts = Counter(strings)
+            for n, string in enumerate(strings):
+                if b"\xff" not in string:
+                    assert found[n] == (counts[string] > 1)
+
+
+def test_shared_bytes_are_searched_as_a_short_mark():
+    """The texts are made up for the test."""
+    rng = np.random.default_rng(8)
+    first, second = (rng.integers(97, 123, repeats.GRAM, np.uint8).tobytes() for _ in range(2))
+    texts = [b"left " + first + b" right", b"other " + first + first, b"left " + second + b" right"]
+    hashes = [repeats.gram_hashes(np.frombuffer(g, np.uint8), *repeats.powers_up_to(len(g) + 1)) for g in (first, second)]
+    least = [int(h.view(np.int64)[0]) for h in hashes]
+    folded = repeats.fold_anchors(texts, [least[0], least[0], least[1]])
+    marks = [repeats.MARK % 0, repeats.MARK % 1]
+    assert folded == [b"left " + marks[0] + b" right", b"other " + marks[0] + first, b"left " + marks[1] + b" right"]
+
+
 def test_wide_groups_are_compared_the_same_way(docs, monkeypatch):
     usual = sorted(repeats.remove_repeats(docs).collect())
     monkeypatch.setattr(repeats, "WIDE_GROUP", 0)
